@@ -44,12 +44,12 @@ def ascii_lower(c: Column | str) -> Column:
 
 def strip_control(c: Column | str) -> Column:
     """Remove U+0000 to U+0020 from both ends (spaces, tabs, CR, LF, controls)."""
-    return F.regexp_replace(_col(c), r"^[\x00-\x20]+|[\x00-\x20]+$", "")
+    return F.regexp_replace(_col(c), r"^[\x00-\x20]+|[\x00-\x20]+\z", "")
 
 
 def trim_blank(c: Column | str) -> Column:
     """Remove spaces, tabs, CR and LF from both ends."""
-    return F.regexp_replace(_col(c), r"^[ \t\r\n]+|[ \t\r\n]+$", "")
+    return F.regexp_replace(_col(c), r"^[ \t\r\n]+|[ \t\r\n]+\z", "")
 
 
 def drop_empty(tokens: Column) -> Column:
@@ -105,7 +105,7 @@ def split_compound(tokens: Column) -> Column:
     """After each letters-and-digits token, add its letter and digit runs of length >= 2."""
 
     def expand(t: Column) -> Column:
-        mixed = t.rlike("^[a-z0-9]*([a-z][0-9]|[0-9][a-z])[a-z0-9]*$")
+        mixed = t.rlike("^[a-z0-9]*([a-z][0-9]|[0-9][a-z])[a-z0-9]*\\z")
         parts = F.filter(
             F.regexp_extract_all(t, F.lit("[a-z]+|[0-9]+"), 0), lambda p: F.length(p) >= 2
         )

@@ -34,7 +34,7 @@ STOP_LIST_INLINE_ROWS = 50_000
 
 def lexicon_words(lexicon: DataFrame, max_length: int = MAX_WORD_LENGTH) -> DataFrame:
     """Distinct Han words of 1..``max_length`` characters with their largest frequency."""
-    pattern = f"^{HAN_CLASS}{{1,{max_length}}}$"
+    pattern = f"^{HAN_CLASS}{{1,{max_length}}}\\z"
     return (
         lexicon.where(F.col("word").rlike(pattern))
         .groupBy("word")
@@ -307,7 +307,7 @@ def extend_lexicon(lexicon: DataFrame, user_words: DataFrame) -> DataFrame:
 
 def clean_stop_words(stop_words: DataFrame) -> DataFrame:
     """Stop entries trimmed of surrounding whitespace, empty ones dropped, distinct."""
-    word = F.regexp_replace("word", r"^\s+|\s+$", "")
+    word = F.regexp_replace("word", r"^\s+|\s+\z", "")
     return stop_words.select(word.alias("word")).where(F.col("word") != "").distinct()
 
 

@@ -258,3 +258,127 @@ def rating_baskets_fpgrowth(
     write_parquet(itemsets, f"{out}/itemsets")
     write_parquet(mining.fpgrowth_rules(baskets, min_support, 0.0, model=model), f"{out}/rules")
     return spark.read.parquet(f"{out}/itemsets")
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) for the default parameters, used by the tests.
+# ---------------------------------------------------------------------------
+
+# Basket lines parsed into items, the basket count and the distinct
+# (basket, item) pairs, shared by the statements below.
+BASKET_LINES_CTE = r"""
+baskets AS (
+    SELECT line_id,
+           list_filter(string_split(regexp_replace(line, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), ' '),
+                       lambda x: x <> '') AS items
+    FROM basket_lines
+),
+n AS (SELECT count(*)::DOUBLE AS n FROM basket_lines),
+pairs AS (SELECT DISTINCT line_id AS basket, unnest(items) AS item FROM baskets)
+"""
+
+
+def _itemsets_to_size_2(min_support: str) -> str:
+    return f"""
+t AS (SELECT ceil(n * {min_support}::DOUBLE) AS t FROM n),
+f1 AS (SELECT item, count(*) AS freq FROM pairs GROUP BY item HAVING count(*) >= (SELECT t FROM t)),
+fp AS (SELECT basket, item FROM pairs WHERE item IN (SELECT item FROM f1)),
+f2 AS (
+    SELECT a.item AS i1, b.item AS i2, count(*) AS freq
+    FROM fp a JOIN fp b ON a.basket = b.basket AND a.item < b.item
+    GROUP BY a.item, b.item HAVING count(*) >= (SELECT t FROM t)
+)"""
+
+
+_PAIR_RULES_SELECT = """
+rules AS (
+    SELECT [f2.i1] AS antecedent, [f2.i2] AS consequent, f2.freq AS n_s, a.freq AS n_a, c.freq AS n_c
+    FROM f2 JOIN f1 a ON a.item = f2.i1 JOIN f1 c ON c.item = f2.i2
+    UNION ALL
+    SELECT [f2.i2], [f2.i1], f2.freq, a.freq, c.freq
+    FROM f2 JOIN f1 a ON a.item = f2.i2 JOIN f1 c ON c.item = f2.i1
+)
+SELECT antecedent, consequent,
+       n_s / (SELECT n FROM n) AS support,
+       n_s::DOUBLE / n_a AS confidence,
+       (n_s::DOUBLE / n_a) / (n_c / (SELECT n FROM n)) AS lift,
+       (n_s::DOUBLE / n_a) / (n_s / (SELECT n FROM n)) AS confidence_over_support
+FROM rules"""
+
+SCAN_BASKETS_SQL = f"WITH {BASKET_LINES_CTE} SELECT line_id, items FROM baskets"
+
+FILTER_BASKETS_BY_SIZE_SQL = f"WITH {BASKET_LINES_CTE} SELECT line_id, items FROM baskets WHERE len(items) >= 2"
+
+FREQUENT_ITEMS_SQL = f"""WITH {BASKET_LINES_CTE},
+occ AS (SELECT unnest(items) AS item FROM baskets)
+SELECT item, count(*) AS freq FROM occ GROUP BY item
+HAVING count(*) >= (SELECT ceil(n * 0.003::DOUBLE) FROM n)"""
+
+RANK_ITEMS_SQL = f"""WITH {BASKET_LINES_CTE},
+occ AS (SELECT unnest(items) AS item FROM baskets),
+f AS (SELECT item, count(*) AS freq FROM occ GROUP BY item
+      HAVING count(*) >= (SELECT ceil(n * 0.003::DOUBLE) FROM n))
+SELECT item, freq, (row_number() OVER (ORDER BY freq DESC, item) - 1)::INTEGER AS rank FROM f"""
+
+ENCODE_BASKETS_SQL = f"""WITH {BASKET_LINES_CTE},
+occ AS (SELECT unnest(items) AS item FROM baskets),
+f AS (SELECT item, count(*) AS freq FROM occ GROUP BY item
+      HAVING count(*) >= (SELECT ceil(n * 0.003::DOUBLE) FROM n)),
+r AS (SELECT item, (row_number() OVER (ORDER BY freq DESC, item) - 1)::INTEGER AS rank FROM f),
+e AS (SELECT line_id, unnest(items) AS item FROM baskets),
+er AS (SELECT e.line_id, list(r.rank ORDER BY r.rank) FILTER (WHERE r.rank IS NOT NULL) AS ranks
+       FROM e LEFT JOIN r USING (item) GROUP BY e.line_id)
+SELECT b.line_id, coalesce(er.ranks, []::INTEGER[]) AS ranks FROM baskets b LEFT JOIN er USING (line_id)"""
+
+BASKET_COMBINATIONS_SQL = f"""WITH {BASKET_LINES_CTE}
+SELECT a.basket AS line_id, [a.item, b.item] AS items
+FROM pairs a JOIN pairs b ON a.basket = b.basket AND a.item < b.item"""
+
+PRUNE_BASKETS_SQL = f"""WITH {BASKET_LINES_CTE},
+t AS (SELECT ceil(n * 0.003::DOUBLE) AS t FROM n),
+f1 AS (SELECT item FROM pairs GROUP BY item HAVING count(*) >= (SELECT t FROM t)),
+kept AS (SELECT basket, list(item ORDER BY item) AS items FROM pairs WHERE item IN (SELECT item FROM f1) GROUP BY basket)
+SELECT b.line_id, coalesce(kept.items, []::VARCHAR[]) AS items FROM baskets b LEFT JOIN kept ON kept.basket = b.line_id"""
+
+APRIORI_ITEMSETS_SQL = f"""WITH {BASKET_LINES_CTE}, {_itemsets_to_size_2('0.003')},
+fp2 AS (SELECT basket, item FROM fp WHERE item IN (SELECT i1 FROM f2 UNION SELECT i2 FROM f2)),
+f3 AS (
+    SELECT a.item AS i1, b.item AS i2, c.item AS i3, count(*) AS freq
+    FROM fp2 a JOIN fp2 b ON a.basket = b.basket AND a.item < b.item
+               JOIN fp2 c ON c.basket = a.basket AND b.item < c.item
+    GROUP BY a.item, b.item, c.item HAVING count(*) >= (SELECT t FROM t)
+)
+SELECT [item] AS items, freq, 1 AS size FROM f1
+UNION ALL SELECT [i1, i2], freq, 2 FROM f2
+UNION ALL SELECT [i1, i2, i3], freq, 3 FROM f3"""
+
+APRIORI_RULES_SQL = f"WITH {BASKET_LINES_CTE}, {_itemsets_to_size_2('0.003')}, {_PAIR_RULES_SELECT}"
+
+SCORE_RULES_SQL = APRIORI_RULES_SQL
+
+FILTER_RULES_BY_CONFIDENCE_SQL = f"SELECT * FROM ({APRIORI_RULES_SQL}) WHERE confidence >= 0.5"
+
+BASKET_FILE_APRIORI_RULES_SQL = f"WITH {BASKET_LINES_CTE}, {_itemsets_to_size_2('0.2')}, {_PAIR_RULES_SELECT}"
+
+FILTER_ITEMSETS_BY_SIZE_SQL = f"""WITH {BASKET_LINES_CTE}
+SELECT [item] AS items, count(*) AS freq FROM pairs GROUP BY item
+HAVING count(*) >= (SELECT ceil(n * 0.003::DOUBLE) FROM n)"""
+
+# Rating rows trimmed of spaces, tabs, CR and LF; empty users or items dropped.
+RATING_PAIRS_CTE = r"""
+trimmed AS (
+    SELECT regexp_replace(user_id, '^[ \t\r\n]+|[ \t\r\n]+$', '', 'g') AS user_id,
+           regexp_replace(item_id, '^[ \t\r\n]+|[ \t\r\n]+$', '', 'g') AS item_id
+    FROM ratings
+),
+kept AS (SELECT user_id, item_id FROM trimmed WHERE user_id <> '' AND item_id <> ''),
+pairs AS (SELECT DISTINCT user_id AS basket, item_id AS item FROM kept),
+n AS (SELECT count(DISTINCT basket)::DOUBLE AS n FROM pairs)
+"""
+
+BUILD_BASKETS_SQL = f"""WITH {RATING_PAIRS_CTE}
+SELECT user_id, list_sort(list(item_id)) AS items, count(*) AS n_rows FROM kept GROUP BY user_id"""
+
+RATING_BASKETS_APRIORI_RULES_SQL = f"WITH {RATING_PAIRS_CTE}, {_itemsets_to_size_2('0.2')}, {_PAIR_RULES_SELECT}"
+
+RATING_PAIR_RULES_SQL = f"WITH {RATING_PAIRS_CTE}, {_itemsets_to_size_2('0.05')}, {_PAIR_RULES_SELECT}"

@@ -5,15 +5,23 @@ Both readers take a folder (read recursively) and return paths relative to it.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+def _normal_uri(uri: str) -> str:
+    """``scheme:///path`` and ``scheme:/path`` name the same file; use the short form."""
+    return re.sub(r"^([A-Za-z][A-Za-z0-9+.-]*):///", r"\1:/", uri)
+
+
 def _relative(path_col: F.Column, root_uri: str) -> F.Column:
     """Path relative to ``root_uri`` with '/' separators."""
-    prefix = root_uri.rstrip("/") + "/"
-    return F.when(path_col.startswith(prefix), F.substring(path_col, len(prefix) + 1, 1 << 30)).otherwise(path_col)
+    prefix = _normal_uri(root_uri).rstrip("/") + "/"
+    normal = F.regexp_replace(path_col, "^([A-Za-z][A-Za-z0-9+.-]*):///", "$1:/")
+    return F.when(normal.startswith(prefix), F.substring(normal, len(prefix) + 1, 1 << 30)).otherwise(normal)
 
 
 def _qualified(spark: SparkSession, root: str) -> str:
@@ -72,14 +80,14 @@ def read_text_lines(spark: SparkSession, root: str) -> DataFrame:
     """
     root_uri = _qualified(spark, root)
     files = _whole_text(spark, root)
-    body = F.regexp_replace("text", "\n$", "")
+    body = F.regexp_replace("text", "\n\\z", "")
     lines = F.split(body, "\r?\n", -1)
     return files.select(
         _relative(F.col("_uri"), root_uri).alias("file"), F.posexplode(lines).alias("_i", "_v")
     ).select(
         "file",
         (F.col("_i") + 1).cast("int").alias("line_no"),
-        F.regexp_replace("_v", "\r$", "").alias("value"),
+        F.regexp_replace("_v", "\r\\z", "").alias("value"),
     )
 
 
@@ -104,7 +112,7 @@ def doc_ids_from_paths(files: DataFrame, path_col: str = "path") -> tuple[DataFr
     (leading zeros allowed), ``quarantine`` adds ``reason``.
     """
     name = F.substring_index(F.col(path_col), "/", -1)
-    numeric = name.rlike("^[0-9]+$")
+    numeric = name.rlike("^[0-9]+\\z")
     doc_id = F.when(numeric, name.try_cast("bigint"))
     tagged = files.withColumn("doc_id", doc_id)
     accepted = tagged.where(F.col("doc_id").isNotNull())
