@@ -152,3 +152,12 @@ def doc_id_from_path(spark: SparkSession, tables_dir: str, out_dir: str | None =
     out = output_dir(spark, out_dir, "doc-ids")
     write_parquet(quarantine, f"{out}/quarantine")
     return accepted.select("path", "doc_id")
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB), used by the tests.
+# ---------------------------------------------------------------------------
+
+DOC_ID_FROM_PATH_SQL = """
+SELECT path, split_part(path, '/', -1)::BIGINT AS doc_id FROM articles
+WHERE regexp_matches(split_part(path, '/', -1), '^[0-9]+$')"""

@@ -169,3 +169,46 @@ def annotate_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     words = S.segment_words(corpus_lines(spark, tables_dir), lexicon(spark, tables_dir), "smart")
     annotated = S.annotate_words(words.select("line_id", "pos", "word"), lexicon(spark, tables_dir))
     return annotated.select("line_id", "pos", "word", "pos_tag", "entity", "synonyms")
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) for the default parameters, used by the tests.
+# ---------------------------------------------------------------------------
+
+# Lowercase ASCII letter-and-digit runs of each corpus line.
+ENGLISH_TOKENS_EXPR = (
+    "list_transform(regexp_extract_all(coalesce(value, ''), '[A-Za-z0-9]+'), lambda t: lower(t))"
+)
+
+FILTER_NONEMPTY_LINES_SQL = "SELECT line_id, value FROM corpus_lines WHERE length(value) > 0"
+
+TOKENIZE_ENGLISH_SQL = f"SELECT line_id, {ENGLISH_TOKENS_EXPR} AS tokens FROM corpus_lines"
+
+TOKENIZE_SIMPLE_SQL = """
+SELECT line_id,
+       list_filter(string_split(regexp_replace(coalesce(value, ''), '[.,]', '', 'g'), ' '), lambda x: x <> '') AS tokens
+FROM corpus_lines"""
+
+TOKENIZE_KEEP_PUNCTUATION_SQL = """
+SELECT line_id,
+       regexp_extract_all(
+           translate(coalesce(value, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+           '[a-z0-9]+(?:[@#%.&+]+[a-z0-9]+)*') AS tokens
+FROM corpus_lines"""
+
+REMOVE_STOPWORDS_SQL = f"""
+WITH stops AS (
+    SELECT coalesce(list(DISTINCT w), []::VARCHAR[]) AS s
+    FROM (SELECT regexp_replace(word, '^\\s+|\\s+$', '', 'g') AS w FROM stop_words) WHERE w <> ''
+)
+SELECT line_id, list_filter({ENGLISH_TOKENS_EXPR}, lambda t: NOT list_contains(s, t)) AS tokens
+FROM corpus_lines, stops"""
+
+TOKEN_COUNTS_SQL = f"""
+WITH t AS (SELECT line_id, unnest({ENGLISH_TOKENS_EXPR}) AS token FROM corpus_lines)
+SELECT token, count(*) AS occurrences, count(DISTINCT line_id) AS lines FROM t GROUP BY token"""
+
+TOKENIZE_ARTICLES_BY_SCRIPT_SQL = """
+SELECT path,
+       list_transform(regexp_extract_all(replace(content, chr(10), ''), '[A-Za-z0-9]+'), lambda t: lower(t)) AS tokens
+FROM articles"""

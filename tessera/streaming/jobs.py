@@ -87,3 +87,25 @@ def streaming_user_baskets(
         ratings = stream_table(spark, source, schema, max_files_per_trigger)
         run_updates(running_user_baskets(ratings), f"{out}/sink", f"{out}/checkpoint")
     return latest_rows(spark, f"{out}/sink", ["user_id"], USER_BASKET_SCHEMA)
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB), used by the tests: the streams' final tables.
+# ---------------------------------------------------------------------------
+
+STREAMING_TOKEN_COUNTS_SQL = """
+WITH t AS (
+    SELECT line_id,
+           unnest(list_transform(regexp_extract_all(coalesce(value, ''), '[A-Za-z0-9]+'), lambda x: lower(x))) AS token
+    FROM corpus_lines
+)
+SELECT token, count(*) AS occurrences, count(DISTINCT line_id) AS lines FROM t GROUP BY token"""
+
+STREAMING_USER_BASKETS_SQL = """
+WITH t AS (
+    SELECT regexp_replace(user_id, '^[ \\t\\r\\n]+|[ \\t\\r\\n]+$', '', 'g') AS user_id,
+           regexp_replace(item_id, '^[ \\t\\r\\n]+|[ \\t\\r\\n]+$', '', 'g') AS item_id
+    FROM ratings
+)
+SELECT user_id, list_sort(list(DISTINCT item_id)) AS items, count(DISTINCT item_id)::INTEGER AS n_items
+FROM t WHERE user_id <> '' AND item_id <> '' GROUP BY user_id"""
