@@ -19,7 +19,7 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.session import broadcast_if_small, cut_lineage
+from tessera.session import broadcast_if_small, cut_lineage, spread_by
 
 RULE_COLUMNS = [
     "antecedent",
@@ -170,11 +170,26 @@ def apriori_itemsets(
     the checkpoint folder, so a lost executor never reruns earlier levels.
     A level with no itemsets ends the result there, or raises under ``strict``.
     """
+    return apriori_levels(baskets, min_support, max_size, strict)[0]
+
+
+def apriori_levels(
+    baskets: DataFrame, min_support: float, max_size: int, strict: bool = False
+) -> tuple[DataFrame, int]:
+    """``apriori_itemsets`` plus the basket count ``N`` it used.
+
+    The cleaned baskets are written to the checkpoint folder once, so the
+    count and every level read them from there instead of recomputing them.
+    """
     check_support(min_support)
     if max_size < 1:
         raise ValueError(f"max_size must be >= 1, got {max_size}")
-    clean = distinct_baskets(baskets)
+    clean = cut_lineage(distinct_baskets(baskets))
     n = clean.count()
+    return _level_wise(clean, n, min_support, max_size, strict), n
+
+
+def _level_wise(clean: DataFrame, n: int, min_support: float, max_size: int, strict: bool) -> DataFrame:
     threshold = min_count(n, min_support)
 
     singles = (
@@ -185,9 +200,10 @@ def apriori_itemsets(
     )
     singles = cut_lineage(singles)
     levels = [singles.select(F.array("item").alias("items"), "freq", F.lit(1).alias("size"))]
-    if max_size == 1 or singles.isEmpty():
-        if singles.isEmpty() and strict:
-            raise EmptyLevelError("no frequent item")
+    no_singles = singles.isEmpty()
+    if no_singles and strict:
+        raise EmptyLevelError("no frequent item")
+    if max_size == 1 or no_singles:
         return _union_levels(levels)
 
     # Baskets reduced to frequent items, partitioned by basket so every
@@ -200,7 +216,7 @@ def apriori_itemsets(
         .agg(F.array_sort(F.collect_list("item")).alias("items"))
         .where(F.size("items") >= 2)
     )
-    pruned = cut_lineage(pruned.repartition("basket_id"))
+    pruned = cut_lineage(spread_by(pruned, "basket_id"))
     contained = pruned.select("basket_id", F.explode("items").alias("_x")).select(
         "basket_id", F.array("_x").alias("itemset")
     )
@@ -217,7 +233,9 @@ def apriori_itemsets(
             )
             .select("basket_id", F.concat("itemset", F.array("_x")).alias("itemset"))
         )
-        extended = cut_lineage(extended)
+        if size < max_size:
+            # Read twice (counted, then kept as the next level's containments).
+            extended = cut_lineage(extended)
         counted = (
             extended.groupBy("itemset")
             .agg(F.count("*").alias("freq"))
@@ -300,9 +318,7 @@ def apriori_rules(
     if num_items < 2:
         raise ValueError(f"num_items must be >= 2, got {num_items}")
     check_support(min_support)
-    clean = distinct_baskets(baskets)
-    n = clean.count()
-    itemsets = apriori_itemsets(clean, min_support, num_items, strict=strict)
+    itemsets, n = apriori_levels(baskets, min_support, num_items, strict=strict)
     top = itemsets.where(F.col("size") == num_items)
     below = itemsets.where(F.col("size") == num_items - 1)
     singles = itemsets.where(F.col("size") == 1)

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions.text import HAN_CLASS, empty_string_array, punctuated_tokens
-from tessera.session import broadcast_if_small
+from tessera.session import broadcast_if_small, spread_by
 
 MAX_WORD_LENGTH = 7
 MODES = ("smart", "complex", "fine")
@@ -90,17 +90,26 @@ def _run_entries(runs: DataFrame, words: DataFrame) -> DataFrame:
     cands = cands.withColumn("word", F.substring("run", F.col("i") + 1, F.col("len")))
     lookup = broadcast_if_small(words.select("word", F.col("freq").alias("_freq")))
     matched = cands.join(lookup, "word", "left")
-    per_pos = matched.groupBy("id", "run_idx", "run_start", "run", "i").agg(
+    # Group on numeric keys only; the run text and offset are carried along.
+    per_pos = matched.groupBy("id", "run_idx", "i").agg(
+        F.first("run_start").alias("run_start"),
+        F.first("run").alias("run"),
         F.sort_array(F.collect_list(F.when(F.col("_freq").isNotNull(), F.col("len")))).alias("lens"),
         F.coalesce(
             F.max(F.when((F.col("len") == 1) & (F.col("_freq") > 0), F.ln("_freq"))), F.lit(0.0)
         ).alias("lnf"),
     )
-    return per_pos.groupBy("id", "run_idx", "run_start", "run").agg(
+    return per_pos.groupBy("id", "run_idx").agg(
+        F.first("run_start").alias("run_start"),
+        F.first("run").alias("run"),
         F.transform(
             F.sort_array(F.collect_list(F.struct("i", "lens", "lnf"))),
-            lambda e: F.struct(e["lens"].alias("lens"), e["lnf"].alias("lnf")),
-        ).alias("entries")
+            lambda e: F.struct(
+                e["lens"].alias("lens"),
+                F.array_sort(F.array_union(F.array(F.lit(1)), e["lens"])).alias("w"),
+                e["lnf"].alias("lnf"),
+            ),
+        ).alias("entries"),
     )
 
 
@@ -110,7 +119,7 @@ def _at(entries: Column, i: Column) -> Column:
 
 def _word_lengths(entries: Column, i: Column) -> Column:
     """Lengths of words starting at ``i``: lexicon matches plus the single character."""
-    return F.array_distinct(F.concat(F.array(F.lit(1)), _at(entries, i)["lens"]))
+    return _at(entries, i)["w"]
 
 
 def _longest(entries: Column, i: Column) -> Column:
@@ -202,7 +211,7 @@ def segment_runs(lines: DataFrame, lexicon: DataFrame, mode: str = "complex", id
     ``k`` orders the words within the run, ``start`` is the character offset in the text.
     """
     cuts = _cuts(mode)
-    parted = lines.select(F.col(id_col), F.col(text_col)).repartition(id_col)
+    parted = spread_by(lines.select(F.col(id_col), F.col(text_col)), id_col)
     runs = han_runs(parted, id_col, text_col)
     entries = _run_entries(runs, lexicon_words(lexicon))
     cut = entries.select(
@@ -243,7 +252,7 @@ def segment_tokens(lines: DataFrame, lexicon: DataFrame, mode: str = "complex",
     per_line = words.groupBy("id").agg(
         F.array_sort(F.collect_list(F.struct("run_idx", "k", "word"))).alias("_w")
     )
-    ids = lines.select(F.col(id_col).alias("id")).repartition("id")
+    ids = spread_by(lines.select(F.col(id_col).alias("id")), "id")
     return ids.join(per_line, "id", "left").select(
         F.col("id").alias(id_col),
         F.coalesce(F.transform("_w", lambda x: x["word"]), empty_string_array()).alias("tokens"),
@@ -262,7 +271,7 @@ def mixed_tokens(
     Latin tokens keep inner ``@#%.&+`` (see ``punctuated_tokens``). Output
     ``(id_col, tokens)`` with every input line kept.
     """
-    parted = lines.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text")).repartition("id")
+    parted = spread_by(lines.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text")), "id")
     gaps = parted.select(
         "id", F.posexplode(F.split("text", f"{HAN_CLASS}+", -1)).alias("j", "gap")
     ).select("id", (F.col("j") * 2).alias("seg"), F.posexplode(punctuated_tokens("gap")).alias("k", "tok"))

@@ -77,9 +77,7 @@ def apriori_itemsets(
 
 def score_rules(spark: SparkSession, tables_dir: str, min_support: float = 0.003, k: int = 2) -> DataFrame:
     """Rules of the counted k-itemsets, scored from the level below and single items."""
-    baskets = mining.distinct_baskets(line_baskets(spark, tables_dir))
-    n = baskets.count()
-    itemsets = mining.apriori_itemsets(baskets, min_support, k)
+    itemsets, n = mining.apriori_levels(line_baskets(spark, tables_dir), min_support, k)
     return mining.score_rules(
         itemsets.where(F.col("size") == k),
         itemsets.where(F.col("size") == k - 1),

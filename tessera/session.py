@@ -84,5 +84,35 @@ def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read one Parquet table ``<tables_dir>/<name>.parquet``."""
-    return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+    """Read one Parquet table ``<tables_dir>/<name>.parquet``, spread over the cluster.
+
+    A table stored as a single row group scans as one partition; the per-row
+    text and array work that follows would then run in one task, so such a
+    scan is spread round-robin (see ``ensure_parallel``).
+    """
+    return ensure_parallel(spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet"))
+
+
+def ensure_parallel(df: DataFrame) -> DataFrame:
+    """Round-robin repartition ``df`` when it has fewer partitions than the cluster's cores.
+
+    Large inputs already scan as many partitions and pass through unchanged.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+
+
+def spread_count(spark: SparkSession) -> int:
+    """Partitions for data that grows after a shuffle (explodes, per-row array work).
+
+    The larger of the shuffle-partition setting and the cluster's default
+    parallelism; given explicitly, adaptive execution does not merge these
+    partitions by their (small) shuffled size.
+    """
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    return max(configured, spark.sparkContext.defaultParallelism)
+
+
+def spread_by(df: DataFrame, *cols: str) -> DataFrame:
+    """Hash-partition ``df`` by ``cols`` into ``spread_count`` partitions."""
+    return df.repartition(spread_count(df.sparkSession), *cols)
