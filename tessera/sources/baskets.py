@@ -44,12 +44,19 @@ def clean_user_items(ratings: DataFrame, user_col: str = "user_id", item_col: st
 def build_baskets(ratings: DataFrame) -> DataFrame:
     """One basket per user: every trimmed item of every row, sorted, repeats kept.
 
-    Output ``(user_id, items, n_rows)``. The aggregation is partial per task
-    first, so a user holding a large share of the rows is combined map-side.
+    Output ``(user_id, items, n_rows)``. Rows are first counted per (user,
+    item) with map-side partial counts, so the shuffle and the per-user group
+    carry one entry per distinct item even for a user holding a large share of
+    all rows; repeats are expanded only in the final row.
     """
-    pairs = clean_user_items(ratings)
-    return pairs.groupBy("user_id").agg(
-        F.sort_array(F.collect_list("item_id")).alias("items"), F.count("*").alias("n_rows")
+    counted = clean_user_items(ratings).groupBy("user_id", "item_id").agg(F.count("*").alias("_n"))
+    per_user = counted.groupBy("user_id").agg(
+        F.sort_array(F.collect_list(F.struct("item_id", "_n"))).alias("_c"), F.sum("_n").alias("n_rows")
+    )
+    return per_user.select(
+        "user_id",
+        F.flatten(F.transform("_c", lambda e: F.array_repeat(e["item_id"], e["_n"].cast("int")))).alias("items"),
+        F.col("n_rows").cast("long").alias("n_rows"),
     )
 
 
