@@ -137,3 +137,19 @@ def test_odd_tables_validate(spark, odd):
     valid, quarantine = validate_ratings(raw)
     assert valid.count() + quarantine.count() == raw.count()
     assert valid.where(F.col("rating").between(1, 5)).count() == valid.count()
+
+
+def test_distinct_raters_within_five_percent(spark, sf001):
+    from tessera.plans.ratings import approx_distinct_raters
+    from tessera.sources.baskets import clean_user_items
+
+    exact = {
+        r["item_id"]: r["n"]
+        for r in clean_user_items(spark.read.parquet(f"{sf001}/ratings.parquet"))
+        .groupBy("item_id")
+        .agg(F.countDistinct("user_id").alias("n"))
+        .collect()
+    }
+    got = {r["item_id"]: r["raters"] for r in approx_distinct_raters(spark, sf001).collect()}
+    assert got.keys() == exact.keys()
+    assert all(abs(got[i] - exact[i]) <= 0.05 * exact[i] for i in exact)
