@@ -28,8 +28,9 @@ from tessera.session import broadcast_if_small, spread_by
 MAX_WORD_LENGTH = 7
 MODES = ("smart", "complex", "fine")
 
-# Bound under which a stop list is inlined into the plan instead of joined.
-STOP_LIST_INLINE_ROWS = 50_000
+# Bound under which a stop list is inlined into the plan instead of joined;
+# an inlined list is scanned per token, so it must stay short.
+STOP_LIST_INLINE_ROWS = 1_000
 
 
 def lexicon_words(lexicon: DataFrame, max_length: int = MAX_WORD_LENGTH) -> DataFrame:

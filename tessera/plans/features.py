@@ -161,3 +161,100 @@ def doc_id_from_path(spark: SparkSession, tables_dir: str, out_dir: str | None =
 DOC_ID_FROM_PATH_SQL = """
 SELECT path, split_part(path, '/', -1)::BIGINT AS doc_id FROM articles
 WHERE regexp_matches(split_part(path, '/', -1), '^[0-9]+$')"""
+
+
+# Murmur3 x86 32-bit, seed 42, over each term's UTF-8 bytes, as DuckDB SQL:
+# whole 4-byte little-endian blocks, then each remaining byte sign-extended as
+# its own block; arithmetic modulo 2^32 in UBIGINT. The statements below hash
+# the distinct terms of a ``tok(doc..., term)`` relation into ``hashed(term, h)``
+# with ``h`` the signed 32-bit result.
+_M32 = "4294967296"
+
+
+def _mul(a: str, c: int) -> str:
+    return f"((({a}) * {c}::UBIGINT) % {_M32})"
+
+
+def _rotl(a: str, r: int) -> str:
+    return f"(((({a}) << {r}) | (({a}) >> {32 - r})) % {_M32})"
+
+
+_MIX_K = _mul(_rotl(_mul("x", 0xCC9E2D51), 15), 0x1B873593)
+_MIX_H = f"(({_mul(_rotl(f'xor(h, {_MIX_K})', 13), 5)} + {0xE6546B64}) % {_M32})"
+
+MURMUR_TERMS_CTE = f"""
+terms AS (SELECT DISTINCT term FROM tok),
+term_bytes AS (
+    SELECT term, list_transform(range(octet_length(encode(term))),
+                                lambda i: ('0x' || substr(hex(encode(term)), 2 * i + 1, 2))::INTEGER::UBIGINT) AS b
+    FROM terms
+),
+term_blocks AS (
+    SELECT term, len(b)::UBIGINT AS n,
+           list_transform(range(len(b) // 4),
+                          lambda j: b[4 * j + 1] | (b[4 * j + 2] << 8) | (b[4 * j + 3] << 16) | (b[4 * j + 4] << 24))
+           || list_transform(b[(len(b) // 4) * 4 + 1:],
+                             lambda x: CASE WHEN x > 127 THEN x | 4294967040::UBIGINT ELSE x END) AS k
+    FROM term_bytes
+),
+h1 AS (SELECT term, xor(list_reduce(k, lambda h, x: {_MIX_H}, 42::UBIGINT), n) AS h FROM term_blocks),
+h2 AS (SELECT term, {_mul("xor(h, h >> 16)", 0x85EBCA6B)} AS h FROM h1),
+h3 AS (SELECT term, {_mul("xor(h, h >> 13)", 0xC2B2AE35)} AS h FROM h2),
+hashed AS (
+    SELECT term, (CASE WHEN xor(h, h >> 16) >= 2147483648 THEN xor(h, h >> 16)::BIGINT - {_M32}
+                       ELSE xor(h, h >> 16)::BIGINT END) AS h
+    FROM h3
+)"""
+
+
+def _tf_sql(docs_sql: str, id_cols: str, tokens_expr: str, n: int) -> str:
+    """``tf(ids..., idx, tf)`` and ``docs`` from a documents relation and a token expression."""
+    return f"""
+docs AS ({docs_sql}),
+tok AS (SELECT {id_cols}, unnest({tokens_expr}) AS term FROM docs),
+{MURMUR_TERMS_CTE},
+tf AS (
+    SELECT {id_cols}, (((hashed.h % {n}) + {n}) % {n})::INTEGER AS idx, count(*)::DOUBLE AS tf
+    FROM tok JOIN hashed USING (term) GROUP BY ALL
+),
+n_docs AS (SELECT count(*)::DOUBLE AS n FROM docs),
+idf AS (SELECT idx, ln(((SELECT n FROM n_docs) + 1) / (count(*) + 1)) AS idf FROM tf GROUP BY idx)"""
+
+
+_ENGLISH = "list_transform(regexp_extract_all(coalesce({0}, ''), '[A-Za-z0-9]+'), lambda t: lower(t))"
+_LINE_TF = _tf_sql("SELECT line_id, value FROM corpus_lines", "line_id", _ENGLISH.format("value"), 10000)
+_ARTICLE_TF = _tf_sql("SELECT path, content FROM articles", "path", _ENGLISH.format("content"), 10000)
+
+HASHED_TF_SQL = f"WITH {_LINE_TF} SELECT line_id, idx, tf FROM tf"
+
+IDF_WEIGHTS_SQL = f"""WITH {_LINE_TF},
+df AS (SELECT idx, count(*) AS doc_freq FROM tf GROUP BY idx)
+SELECT r.range::INTEGER AS idx, coalesce(df.doc_freq, 0) AS doc_freq,
+       ln(((SELECT n FROM n_docs) + 1) / (coalesce(df.doc_freq, 0) + 1)) AS idf
+FROM range(10000) r LEFT JOIN df ON df.idx = r.range"""
+
+TFIDF_FROM_TF_SQL = f"WITH {_LINE_TF} SELECT line_id, idx, tf, tf * idf AS tfidf FROM tf JOIN idf USING (idx)"
+
+TFIDF_FROM_TOKENS_SQL = f"WITH {_ARTICLE_TF} SELECT path, idx, tf, tf * idf AS tfidf FROM tf JOIN idf USING (idx)"
+
+LABEL_VECTORS_SQL = f"WITH {_ARTICLE_TF} SELECT path, idx, tf * idf AS value, 1.0::DOUBLE AS label FROM tf JOIN idf USING (idx)"
+
+LABELED_TF_SQL = f"WITH {_ARTICLE_TF} SELECT path, idx, tf, 1.0::DOUBLE AS label FROM tf"
+
+LABELED_TFIDF_SQL = f"WITH {_ARTICLE_TF} SELECT path, idx, tf * idf AS tfidf, 1.0::DOUBLE AS label FROM tf JOIN idf USING (idx)"
+
+LABELED_TFIDF_BY_GROUP_SQL = f"""WITH {_ARTICLE_TF},
+groups AS (
+    SELECT g, (dense_rank() OVER (ORDER BY g) - 1)::DOUBLE AS label
+    FROM (SELECT DISTINCT regexp_extract(path, '^corpus/(.*)/[^/]*$', 1) AS g FROM articles)
+)
+SELECT tf.path, groups.label, tf.idx, tf.tf * idf.idf AS tfidf
+FROM tf JOIN idf USING (idx) JOIN groups ON groups.g = regexp_extract(tf.path, '^corpus/(.*)/[^/]*$', 1)"""
+
+ARTICLE_FILES_LABELED_TFIDF_SQL = "WITH " + _tf_sql(
+    "SELECT path, split_part(path, '/', -1)::BIGINT AS doc_id, content FROM articles "
+    "WHERE regexp_matches(split_part(path, '/', -1), '^[0-9]+$')",
+    "path, doc_id",
+    _ENGLISH.format("content"),
+    10000,
+) + " SELECT path, doc_id, idx, tf, tf * idf AS tfidf, 1.0::DOUBLE AS label FROM tf JOIN idf USING (idx)"
