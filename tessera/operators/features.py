@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.text import bucket_index
+from tessera.operators.counting import count_in_row
 from tessera.session import broadcast_if_small
 
 # IDF tables have at most ``num_features`` rows, a bound known before the
@@ -30,16 +31,13 @@ def term_frequencies(
 ) -> DataFrame:
     """``(id_cols..., idx int, tf double)``, one row per document and bucket with tokens.
 
-    Counting is partial per task first, so a long document or a common term
-    is combined before the shuffle.
+    A document's tokens are hashed and counted inside its own row, so term
+    frequencies need no shuffle at all.
     """
     ids = list(id_cols)
-    return (
-        docs.select(*ids, F.explode(tokens_col).alias("_term"))
-        .select(*ids, bucket_index("_term", num_features).alias("idx"))
-        .groupBy(*ids, "idx")
-        .agg(F.count("*").cast("double").alias("tf"))
-    )
+    hashed = docs.select(*ids, F.transform(tokens_col, lambda t: bucket_index(t, num_features)).alias("_idx"))
+    counted = count_in_row(hashed, ids, "_idx", "idx", "_n")
+    return counted.select(*ids, "idx", F.col("_n").cast("double").alias("tf"))
 
 
 def document_frequencies(tf: DataFrame, n_docs: int) -> DataFrame:
