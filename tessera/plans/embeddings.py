@@ -153,3 +153,15 @@ def article_vectors(
     model = _train(tokens, vector_size, num_partitions=num_partitions)
     vectors = cut_lineage(E.model_vectors(model))
     return E.document_vectors(tokens, ["path"], "tokens", vectors, vector_size)
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB), used by the tests: the fitted vocabulary and counts.
+# ---------------------------------------------------------------------------
+
+WORD2VEC_FIT_SQL = """
+WITH t AS (
+    SELECT unnest(list_transform(regexp_extract_all(coalesce(value, ''), '[A-Za-z0-9]+'), lambda x: lower(x))) AS word
+    FROM corpus_lines
+)
+SELECT word, count(*) AS count FROM t GROUP BY word"""

@@ -212,3 +212,18 @@ TOKENIZE_ARTICLES_BY_SCRIPT_SQL = """
 SELECT path,
        list_transform(regexp_extract_all(replace(content, chr(10), ''), '[A-Za-z0-9]+'), lambda t: lower(t)) AS tokens
 FROM articles"""
+
+SPLIT_COMPOUND_TOKENS_SQL = """
+WITH t AS (
+    SELECT line_id,
+           regexp_extract_all(
+               translate(coalesce(value, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+               '[a-z0-9]+(?:[@#%.&+]+[a-z0-9]+)*') AS toks
+    FROM corpus_lines
+)
+SELECT line_id,
+       flatten(list_transform(toks, lambda tk:
+           CASE WHEN regexp_full_match(tk, '[a-z0-9]*([a-z][0-9]|[0-9][a-z])[a-z0-9]*')
+                THEN [tk] || list_filter(regexp_extract_all(tk, '[a-z]+|[0-9]+'), lambda p: length(p) >= 2)
+                ELSE [tk] END)) AS tokens
+FROM t"""
