@@ -140,3 +140,68 @@ def bucket_index(term: Column | str, num_features: int) -> Column:
     of the classic hashing term-frequency transformer.
     """
     return F.pmod(F.hash(_col(term)), F.lit(num_features)).cast("int")
+
+
+# Chinese numeral characters: digits (零 and 〇 are 0, 二 and 两 are 2), the
+# units 十 百 千 (10, 100, 1000) and the section units 万 亿 (10^4, 10^8).
+NUMERAL_DIGITS = "零〇一二两三四五六七八九"
+NUMERAL_DIGIT_VALUES = [0, 0, 1, 2, 2, 3, 4, 5, 6, 7, 8, 9]
+NUMERAL_UNITS = "十百千"
+NUMERAL_UNIT_VALUES = [10, 100, 1000]
+NUMERAL_SECTIONS = "万亿"
+NUMERAL_SECTION_VALUES = [10_000, 100_000_000]
+NUMERAL_WORD = f"^[{NUMERAL_DIGITS}{NUMERAL_UNITS}{NUMERAL_SECTIONS}]+\\z"
+
+
+def chinese_numeral_digits(word: Column | str) -> Column:
+    """Arabic digits for a word made only of Chinese numeral characters, else null.
+
+    Words without units read digit by digit (二〇一三 is 2013); otherwise units
+    multiply the digit before them (三千五百二十 is 3520, 十二 is 12) and
+    万 / 亿 close a section (一万零三 is 10003).
+    """
+    w = _col(word)
+    digit_of = F.array(*[F.lit(v) for v in NUMERAL_DIGIT_VALUES]).cast("array<long>")
+    unit_of = F.array(*[F.lit(v) for v in NUMERAL_UNIT_VALUES]).cast("array<long>")
+    section_of = F.array(*[F.lit(v) for v in NUMERAL_SECTION_VALUES]).cast("array<long>")
+    start = F.struct(
+        F.lit(0).cast("long").alias("total"),
+        F.lit(0).cast("long").alias("section"),
+        F.lit(0).cast("long").alias("number"),
+        F.lit(False).alias("units"),
+        F.lit("").alias("digits"),
+    )
+
+    def step(acc: Column, ch: Column) -> Column:
+        d = F.instr(F.lit(NUMERAL_DIGITS), ch)
+        u = F.instr(F.lit(NUMERAL_UNITS), ch)
+        s = F.instr(F.lit(NUMERAL_SECTIONS), ch)
+        digit = F.element_at(digit_of, F.greatest(d, F.lit(1)))
+        unit = F.element_at(unit_of, F.greatest(u, F.lit(1)))
+        section = F.element_at(section_of, F.greatest(s, F.lit(1)))
+        leading = F.when((acc["number"] == 0) & (u == 1), F.lit(1)).otherwise(acc["number"])
+        return (
+            F.when(
+                d > 0,
+                F.struct(acc["total"].alias("total"), acc["section"].alias("section"), digit.alias("number"),
+                         acc["units"].alias("units"), F.concat(acc["digits"], digit.cast("string")).alias("digits")),
+            )
+            .when(
+                u > 0,
+                F.struct(acc["total"].alias("total"), (acc["section"] + leading * unit).alias("section"),
+                         F.lit(0).cast("long").alias("number"), F.lit(True).alias("units"), acc["digits"].alias("digits")),
+            )
+            .otherwise(
+                # 亿 scales everything read so far; 万 scales the current section only.
+                F.struct(F.when(s == 2, (acc["total"] + acc["section"] + acc["number"]) * section)
+                         .otherwise(acc["total"] + (acc["section"] + acc["number"]) * section).alias("total"),
+                         F.lit(0).cast("long").alias("section"), F.lit(0).cast("long").alias("number"),
+                         F.lit(True).alias("units"), acc["digits"].alias("digits")),
+            )
+        )
+
+    folded = F.aggregate(F.split(w, ""), start, step)
+    value = F.when(
+        folded["units"], (folded["total"] + folded["section"] + folded["number"]).cast("string")
+    ).otherwise(folded["digits"])
+    return F.when(w.rlike(NUMERAL_WORD), value)

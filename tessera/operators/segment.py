@@ -349,6 +349,12 @@ def remove_stopwords(df: DataFrame, tokens_col: str, stop_words: DataFrame) -> D
     )
 
 
+def mark_words(words: DataFrame, listed: DataFrame, flag: str) -> DataFrame:
+    """Add boolean ``flag``: whether each word appears in the ``listed`` words table."""
+    marks = broadcast_if_small(listed.select("word").distinct().withColumn(flag, F.lit(True)))
+    return words.join(marks, "word", "left").withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
+
+
 def annotate_words(words: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Attach ``pos_tag``, ``entity`` and ``synonyms`` from the lexicon row of each word.
 

@@ -164,6 +164,31 @@ def extend_lexicon(spark: SparkSession, tables_dir: str) -> DataFrame:
     return S.extend_lexicon(lexicon(spark, tables_dir), read_table(spark, tables_dir, "user_words"))
 
 
+def recognize_person_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Chunk-rule words of each line, marked when the lexicon lists the word as a personal name.
+
+    Output ``(line_id, pos, start, word, is_name)``. The lexicon's ``entity``
+    column carries the name tag (``person.*``); a word with several lexicon
+    rows is a name when any of them carries it.
+    """
+    lex = lexicon(spark, tables_dir)
+    words = S.segment_words(corpus_lines(spark, tables_dir), lex, "complex")
+    names = lex.where(F.col("entity").startswith("person")).select("word").distinct()
+    return S.mark_words(words, names, "is_name").select("line_id", "pos", "start", "word", "is_name")
+
+
+def chinese_numerals_to_digits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Chunk-rule words of each line with Chinese numeral words rewritten as Arabic digits.
+
+    Output ``(line_id, pos, start, word, text)``; ``text`` is the digits for a
+    numeral word and the word itself otherwise.
+    """
+    words = S.segment_words(corpus_lines(spark, tables_dir), lexicon(spark, tables_dir), "complex")
+    return words.select(
+        "line_id", "pos", "start", "word", F.coalesce(T.chinese_numeral_digits("word"), F.col("word")).alias("text")
+    )
+
+
 def annotate_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Longest-match words with lexicon part of speech, entity and synonyms."""
     words = S.segment_words(corpus_lines(spark, tables_dir), lexicon(spark, tables_dir), "smart")
