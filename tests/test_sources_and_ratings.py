@@ -21,6 +21,7 @@ RAW = "user_id string, item_id string, rating string, timestamp string"
 
 
 def test_validate_ratings(spark):
+    # Made-up rating rows, several deliberately malformed, for the test.
     rows = [
         ("1", "10", "5", "1546300800"),
         (" 2", "11\t", " 3", "2019-01-02 03:04:05"),
@@ -76,6 +77,7 @@ def test_whole_files_and_lines(spark, tmp_path):
     root = tmp_path / "tree"
     (root / "corpus" / "g1").mkdir(parents=True)
     (root / "corpus" / "g2").mkdir(parents=True)
+    # Made-up file contents for the test (a header-style post, an empty file, CRLF).
     files = {
         "corpus/g1/100": "From: a\r\n\r\nbody line\r\n",
         "corpus/g1/README-1": "x",
@@ -117,6 +119,7 @@ def test_streaming_token_counts_restart(spark, tmp_path):
 def test_streaming_user_baskets_in_batches(spark, tmp_path):
     src = tmp_path / "ratings"
     src.mkdir()
+    # Made-up rating rows for the test, one with padding and one with no user.
     rows = [(" 1", "a", "5", "1"), ("1", "b\t", "4", "2"), ("2", "a", "1", "3"), ("1", "a", "2", "4"), ("", "z", "1", "1")]
     for i, row in enumerate(rows):
         spark.createDataFrame([row], RAW).coalesce(1).write.parquet(str(src / f"part{i}"))
