@@ -9,6 +9,7 @@ from tessera.functions.text import english_tokens
 from tessera.operators import features as FX
 from tessera.operators import segment as S
 from tessera.plans.outputs import output_dir, write_parquet
+from tessera.plans.text import SEGMENT_COMPLEX_SQL
 from tessera.session import read_table
 from tessera.sources.files import doc_ids_from_paths
 
@@ -258,3 +259,16 @@ ARTICLE_FILES_LABELED_TFIDF_SQL = "WITH " + _tf_sql(
     _ENGLISH.format("content"),
     10000,
 ) + " SELECT path, doc_id, idx, tf, tf * idf AS tfidf, 1.0::DOUBLE AS label FROM tf JOIN idf USING (idx)"
+
+LINE_CORPUS_TFIDF_SQL = f"""
+WITH segmented AS ({SEGMENT_COMPLEX_SQL}),
+docs AS (SELECT line_id FROM corpus_lines WHERE length(value) > 0),
+tok AS (SELECT s.line_id, s.word AS term FROM segmented s JOIN docs USING (line_id)),
+{MURMUR_TERMS_CTE},
+tf AS (
+    SELECT line_id, (((hashed.h % 10000) + 10000) % 10000)::INTEGER AS idx, count(*)::DOUBLE AS tf
+    FROM tok JOIN hashed USING (term) GROUP BY ALL
+),
+n_docs AS (SELECT count(*)::DOUBLE AS n FROM docs),
+idf AS (SELECT idx, ln(((SELECT n FROM n_docs) + 1) / (count(*) + 1)) AS idf FROM tf GROUP BY idx)
+SELECT line_id, idx, tf, tf * idf AS tfidf FROM tf JOIN idf USING (idx)"""

@@ -252,3 +252,101 @@ SELECT line_id,
                 THEN [tk] || list_filter(regexp_extract_all(tk, '[a-z]+|[0-9]+'), lambda p: length(p) >= 2)
                 ELSE [tk] END)) AS tokens
 FROM t"""
+
+
+# Segmentation in SQL: Han runs with offsets, every lexicon occurrence, the
+# chosen word length per position, and a recursive walk along each run.
+SEGMENT_RUNS_CTE = """
+lex AS (SELECT word, max(freq) AS freq FROM lexicon WHERE regexp_full_match(word, '[一-龥]{1,7}') GROUP BY word),
+ch AS (SELECT line_id, r.range AS i, substr(value, r.range + 1, 1) AS c FROM corpus_lines, range(length(value)) r),
+isl AS (
+    SELECT line_id, i, c, i - row_number() OVER (PARTITION BY line_id ORDER BY i) AS g
+    FROM ch WHERE regexp_full_match(c, '[一-龥]')
+),
+runs AS (SELECT line_id, min(i) AS s, max(i) + 1 AS e, string_agg(c, '' ORDER BY i) AS run FROM isl GROUP BY line_id, g)"""
+
+SEGMENT_OCCURRENCES_CTE = """
+occ AS (
+    SELECT line_id, s + o.range AS start, k.range AS len
+    FROM runs, range(e - s) o, range(1, 8) k
+    WHERE o.range + k.range <= e - s AND substr(run, o.range + 1, k.range) IN (SELECT word FROM lex)
+)"""
+
+# Chunk rules: best first-word length at every position of a run.
+SEGMENT_CHUNKS_CTE = """
+words AS (SELECT line_id, start, len FROM occ UNION SELECT line_id, i, 1 FROM isl),
+single AS (
+    SELECT isl.line_id, isl.i AS start, coalesce(CASE WHEN lex.freq > 0 THEN ln(lex.freq) END, 0.0) AS lnf
+    FROM isl LEFT JOIN lex ON lex.word = isl.c
+),
+chunks AS (
+    SELECT a.line_id, a.start AS i, a.len AS l1, b.len AS l2, d.len AS l3,
+           a.len + coalesce(b.len, 0) + coalesce(d.len, 0) AS total,
+           1 + (b.len IS NOT NULL)::INTEGER + (d.len IS NOT NULL)::INTEGER AS n,
+           a.len * a.len + coalesce(b.len * b.len, 0) + coalesce(d.len * d.len, 0) AS sumsq,
+           (CASE WHEN a.len = 1 THEN sa.lnf ELSE 0.0 END)
+             + (CASE WHEN b.len = 1 THEN sb.lnf ELSE 0.0 END)
+             + (CASE WHEN d.len = 1 THEN sd.lnf ELSE 0.0 END) AS lnf
+    FROM words a
+    JOIN single sa ON sa.line_id = a.line_id AND sa.start = a.start
+    LEFT JOIN words b ON b.line_id = a.line_id AND b.start = a.start + a.len
+    LEFT JOIN single sb ON sb.line_id = a.line_id AND sb.start = a.start + a.len
+    LEFT JOIN words d ON d.line_id = a.line_id AND d.start = a.start + a.len + b.len
+    LEFT JOIN single sd ON sd.line_id = a.line_id AND sd.start = a.start + a.len + b.len
+),
+best AS (
+    SELECT line_id, i AS start, l1 AS len FROM chunks
+    QUALIFY row_number() OVER (PARTITION BY line_id, i ORDER BY total DESC, n ASC, sumsq ASC, lnf DESC, l1 DESC) = 1
+)"""
+
+SEGMENT_LONGEST_CTE = """
+best AS (SELECT line_id, start, max(len) AS len FROM occ GROUP BY line_id, start)"""
+
+SEGMENT_COMPLEX_SQL = f"""WITH RECURSIVE {SEGMENT_RUNS_CTE},
+{SEGMENT_OCCURRENCES_CTE},
+{SEGMENT_CHUNKS_CTE},
+walk AS (
+    SELECT r.line_id, r.s, r.e, r.run, r.s AS p, b.len AS l
+    FROM runs r JOIN best b ON b.line_id = r.line_id AND b.start = r.s
+    UNION ALL
+    SELECT w.line_id, w.s, w.e, w.run, w.p + w.l AS p, b.len AS l
+    FROM walk w JOIN best b ON b.line_id = w.line_id AND b.start = w.p + w.l
+    WHERE w.p + w.l < w.e
+)
+SELECT line_id, (row_number() OVER (PARTITION BY line_id ORDER BY p) - 1)::INTEGER AS pos, p::INTEGER AS start,
+       substr(run, p - s + 1, l) AS word
+FROM walk"""
+
+SEGMENT_SMART_SQL = f"""WITH RECURSIVE {SEGMENT_RUNS_CTE},
+{SEGMENT_OCCURRENCES_CTE},
+{SEGMENT_LONGEST_CTE},
+walk AS (
+    SELECT r.line_id, r.s, r.e, r.run, r.s AS p, coalesce(b.len, 1) AS l
+    FROM runs r LEFT JOIN best b ON b.line_id = r.line_id AND b.start = r.s
+    UNION ALL
+    SELECT w.line_id, w.s, w.e, w.run, w.p + w.l AS p, coalesce(b.len, 1) AS l
+    FROM walk w LEFT JOIN best b ON b.line_id = w.line_id AND b.start = w.p + w.l
+    WHERE w.p + w.l < w.e
+)
+SELECT line_id, (row_number() OVER (PARTITION BY line_id ORDER BY p) - 1)::INTEGER AS pos, p::INTEGER AS start,
+       substr(run, p - s + 1, l) AS word
+FROM walk"""
+
+SEGMENT_FINE_SQL = f"""WITH {SEGMENT_RUNS_CTE},
+occ AS (
+    SELECT line_id, s + o.range AS start, k.range AS len, substr(run, o.range + 1, k.range) AS word
+    FROM runs, range(e - s) o, range(1, 8) k
+    WHERE o.range + k.range <= e - s AND substr(run, o.range + 1, k.range) IN (SELECT word FROM lex)
+),
+lone AS (
+    SELECT isl.line_id, isl.i AS start, 1 AS len, isl.c AS word FROM isl
+    WHERE NOT EXISTS (SELECT 1 FROM occ WHERE occ.line_id = isl.line_id AND occ.start <= isl.i AND isl.i < occ.start + occ.len)
+),
+allw AS (SELECT * FROM occ UNION ALL SELECT * FROM lone)
+SELECT line_id, (row_number() OVER (PARTITION BY line_id ORDER BY start, len) - 1)::INTEGER AS pos, start::INTEGER AS start, word
+FROM allw"""
+
+TOKENIZE_CHINESE_SQL = f"""
+WITH segmented AS ({SEGMENT_COMPLEX_SQL})
+SELECT c.line_id, coalesce(list(s.word ORDER BY s.pos) FILTER (WHERE s.word IS NOT NULL), []::VARCHAR[]) AS tokens
+FROM corpus_lines c LEFT JOIN segmented s USING (line_id) GROUP BY c.line_id"""
