@@ -380,3 +380,12 @@ SELECT user_id, list_sort(list(item_id)) AS items, count(*) AS n_rows FROM kept
 RATING_BASKETS_APRIORI_RULES_SQL = f"WITH {RATING_PAIRS_CTE}, {_itemsets_to_size_2('0.2')}, {_PAIR_RULES_SELECT}"
 
 RATING_PAIR_RULES_SQL = f"WITH {RATING_PAIRS_CTE}, {_itemsets_to_size_2('0.05')}, {_PAIR_RULES_SELECT}"
+
+FORMAT_RULES_SQL = f"""
+WITH r AS ({APRIORI_RULES_SQL})
+SELECT antecedent, consequent,
+       '[' || array_to_string(antecedent, ',') || '] => [' || array_to_string(consequent, ',') || '] :'
+       || chr(9) || ' support :' || printf('%.6f', round(support, 6))
+       || chr(9) || ' confidence :' || printf('%.6f', round(confidence, 6))
+       || chr(9) || ' lift :' || printf('%.6f', round(confidence_over_support, 6)) AS line
+FROM r"""

@@ -350,3 +350,62 @@ TOKENIZE_CHINESE_SQL = f"""
 WITH segmented AS ({SEGMENT_COMPLEX_SQL})
 SELECT c.line_id, coalesce(list(s.word ORDER BY s.pos) FILTER (WHERE s.word IS NOT NULL), []::VARCHAR[]) AS tokens
 FROM corpus_lines c LEFT JOIN segmented s USING (line_id) GROUP BY c.line_id"""
+
+
+def _mixed_tokens_sql(source_sql: str, id_col: str) -> str:
+    """Mixed Han/Latin tokens of ``source_sql`` (columns ``line_id``, ``value``) as SQL.
+
+    Non-Han gaps give punctuation-keeping tokens, Han runs give chunk-rule
+    words; gap j precedes run j in each text.
+    """
+    runs_cte = SEGMENT_RUNS_CTE.replace("FROM corpus_lines,", "FROM src,")
+    return f"""WITH RECURSIVE src AS ({source_sql}), {runs_cte},
+{SEGMENT_OCCURRENCES_CTE},
+{SEGMENT_CHUNKS_CTE},
+walk AS (
+    SELECT r.line_id, r.s, r.e, r.run, r.s AS p, b.len AS l
+    FROM runs r JOIN best b ON b.line_id = r.line_id AND b.start = r.s
+    UNION ALL
+    SELECT w.line_id, w.s, w.e, w.run, w.p + w.l AS p, b.len AS l
+    FROM walk w JOIN best b ON b.line_id = w.line_id AND b.start = w.p + w.l
+    WHERE w.p + w.l < w.e
+),
+run_order AS (SELECT line_id, s, (dense_rank() OVER (PARTITION BY line_id ORDER BY s) - 1) AS j FROM runs),
+han AS (
+    SELECT w.line_id, 2 * o.j + 1 AS seg, w.p AS k, substr(w.run, w.p - w.s + 1, w.l) AS tok
+    FROM walk w JOIN run_order o ON o.line_id = w.line_id AND o.s = w.s
+),
+gaps AS (
+    SELECT line_id, g.gap, g.j
+    FROM src, LATERAL (SELECT unnest(string_split_regex(value, '[一-龥]+')) AS gap,
+                              generate_subscripts(string_split_regex(value, '[一-龥]+'), 1) - 1 AS j) g
+),
+latin AS (
+    SELECT line_id, 2 * j AS seg, t.k AS k, t.tok AS tok
+    FROM gaps, LATERAL (
+        SELECT unnest(x) AS tok, generate_subscripts(x, 1) AS k
+        FROM (SELECT regexp_extract_all(
+                  translate(gap, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+                  '[a-z0-9]+(?:[@#%.&+]+[a-z0-9]+)*') AS x)
+    ) t
+),
+toks AS (SELECT * FROM han UNION ALL SELECT * FROM latin)
+SELECT s.line_id AS {id_col}, coalesce(list(t.tok ORDER BY t.seg, t.k) FILTER (WHERE t.tok IS NOT NULL), []::VARCHAR[]) AS tokens
+FROM src s LEFT JOIN toks t USING (line_id) GROUP BY s.line_id"""
+
+
+TOKENIZE_WITH_PATTERNS_SQL = _mixed_tokens_sql(
+    r"SELECT line_id, regexp_replace(regexp_replace(coalesce(value, ''), '<[^>]*>', ' ', 'g'), '[{}\[\]]', ' ', 'g')"
+    " AS value FROM corpus_lines",
+    "line_id",
+)
+
+TOKENIZE_ARTICLES_SQL = _mixed_tokens_sql(
+    "SELECT path AS line_id, replace(content, chr(10), '') AS value FROM articles", "path"
+)
+
+RECOGNIZE_PERSON_NAMES_SQL = f"""
+WITH segmented AS ({SEGMENT_COMPLEX_SQL}),
+names AS (SELECT DISTINCT word FROM lexicon WHERE starts_with(entity, 'person'))
+SELECT s.line_id, s.pos, s.start, s.word, (n.word IS NOT NULL) AS is_name
+FROM segmented s LEFT JOIN names n USING (word)"""
