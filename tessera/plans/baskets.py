@@ -389,3 +389,54 @@ SELECT antecedent, consequent,
        || chr(9) || ' confidence :' || printf('%.6f', round(confidence, 6))
        || chr(9) || ' lift :' || printf('%.6f', round(confidence_over_support, 6)) AS line
 FROM r"""
+
+
+def _all_itemsets_ctes(min_support: str) -> str:
+    """Frequent itemsets of every size from ``pairs(basket, item)`` and ``n``: CTE ``lvl``.
+
+    Each recursive step extends a frequent itemset by a larger item of a
+    basket that holds all of it and keeps the extensions that reach the count.
+    """
+    return f"""
+t AS (SELECT ceil(n * {min_support}::DOUBLE) AS t FROM n),
+bl AS (SELECT basket, list_sort(list(item)) AS items FROM pairs GROUP BY basket),
+lvl(items, last_item, freq) AS (
+    SELECT [item], item, count(*) FROM pairs GROUP BY item HAVING count(*) >= (SELECT t FROM t)
+    UNION ALL
+    SELECT list_append(l.items, x.item), x.item, count(*)
+    FROM lvl l JOIN bl ON list_has_all(bl.items, l.items), unnest(bl.items) AS x(item)
+    WHERE x.item > l.last_item
+    GROUP BY l.items, x.item HAVING count(*) >= (SELECT t FROM t)
+)"""
+
+
+_ALL_RULES_SELECT = """
+rules AS (
+    SELECT list_filter(s.items, lambda x: x <> c.item) AS antecedent, [c.item] AS consequent, s.freq AS n_s
+    FROM lvl s, unnest(s.items) AS c(item) WHERE len(s.items) >= 2
+)
+SELECT r.antecedent, r.consequent,
+       r.n_s / (SELECT n FROM n) AS support,
+       r.n_s::DOUBLE / a.freq AS confidence,
+       (r.n_s::DOUBLE / a.freq) / (cc.freq / (SELECT n FROM n)) AS lift,
+       (r.n_s::DOUBLE / a.freq) / (r.n_s / (SELECT n FROM n)) AS confidence_over_support
+FROM rules r JOIN lvl a ON a.items = r.antecedent JOIN lvl cc ON cc.items = r.consequent"""
+
+FPGROWTH_ITEMSETS_SQL = (
+    f"WITH RECURSIVE {BASKET_LINES_CTE}, {_all_itemsets_ctes('0.003')} "
+    "SELECT items, freq, len(items)::INTEGER AS size FROM lvl"
+)
+
+FPGROWTH_RULES_SQL = f"WITH RECURSIVE {BASKET_LINES_CTE}, {_all_itemsets_ctes('0.003')}, {_ALL_RULES_SELECT}"
+
+FORMAT_ITEMSETS_SQL = (
+    f"WITH RECURSIVE {BASKET_LINES_CTE}, {_all_itemsets_ctes('0.003')} "
+    "SELECT items, '[' || array_to_string(items, ',') || '], ' || freq::VARCHAR AS line FROM lvl"
+)
+
+BASKET_FILE_FPGROWTH_SQL = f"WITH RECURSIVE {BASKET_LINES_CTE}, {_all_itemsets_ctes('0.2')}, {_ALL_RULES_SELECT}"
+
+RATING_BASKETS_FPGROWTH_SQL = (
+    f"WITH RECURSIVE {RATING_PAIRS_CTE}, {_all_itemsets_ctes('0.2')} "
+    "SELECT items, freq, len(items)::INTEGER AS size FROM lvl"
+)
