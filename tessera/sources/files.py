@@ -9,7 +9,6 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 
 def _normal_uri(uri: str) -> str:
@@ -96,15 +95,6 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path)
 
 
-LINE_SCHEMA = T.StructType(
-    [
-        T.StructField("file", T.StringType(), False),
-        T.StructField("line_no", T.IntegerType(), False),
-        T.StructField("value", T.StringType(), False),
-    ]
-)
-
-
 def doc_ids_from_paths(files: DataFrame, path_col: str = "path") -> tuple[DataFrame, DataFrame]:
     """Integer document id from the last path segment; non-numeric names are quarantined.
 
