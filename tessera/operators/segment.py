@@ -295,8 +295,16 @@ _ENTRY = ["freq", "pos", "entity", "synonyms"]
 
 
 def _one_row_per_word(df: DataFrame) -> DataFrame:
-    """Pick one whole row per word (the one with the largest frequency)."""
-    picked = df.groupBy("word").agg(F.max_by(F.struct(*_ENTRY), "freq").alias("_e"))
+    """Pick one whole row per word: the largest frequency, then the largest
+    part of speech, entity and synonym list (as text), so the pick is repeatable."""
+    order = F.struct(
+        F.col("freq"),
+        F.coalesce(F.col("pos"), F.lit("")),
+        F.coalesce(F.col("entity"), F.lit("")),
+        F.coalesce(F.concat_ws("\u0001", F.col("synonyms")), F.lit("")),
+        F.coalesce(F.size(F.col("synonyms")), F.lit(-1)),
+    )
+    picked = df.groupBy("word").agg(F.max_by(F.struct(*_ENTRY), order).alias("_e"))
     return picked.select("word", *[F.col(f"_e.{c}").alias(c) for c in _ENTRY])
 
 

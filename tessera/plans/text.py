@@ -409,3 +409,33 @@ WITH segmented AS ({SEGMENT_COMPLEX_SQL}),
 names AS (SELECT DISTINCT word FROM lexicon WHERE starts_with(entity, 'person'))
 SELECT s.line_id, s.pos, s.start, s.word, (n.word IS NOT NULL) AS is_name
 FROM segmented s LEFT JOIN names n USING (word)"""
+
+# One whole lexicon row per word, picked as the segmenter's jobs pick it:
+# largest freq, then pos, entity and synonyms (as text) as tie-breakers.
+_ONE_ROW_ORDER = (
+    "freq DESC, coalesce(pos, '') DESC, coalesce(entity, '') DESC, "
+    "coalesce(array_to_string(synonyms, chr(1)), '') DESC, coalesce(len(synonyms), -1) DESC"
+)
+
+EXTEND_LEXICON_SQL = f"""
+WITH u AS (
+    SELECT word, freq, pos, entity, synonyms FROM user_words
+    QUALIFY row_number() OVER (PARTITION BY word ORDER BY {_ONE_ROW_ORDER}) = 1
+),
+b AS (
+    SELECT word, freq, pos, entity, synonyms FROM lexicon
+    WHERE word NOT IN (SELECT word FROM user_words)
+    QUALIFY row_number() OVER (PARTITION BY word ORDER BY {_ONE_ROW_ORDER}) = 1
+)
+SELECT word, freq, pos, entity, synonyms, 'user' AS source FROM u
+UNION ALL
+SELECT word, freq, pos, entity, synonyms, 'base' AS source FROM b"""
+
+ANNOTATE_TOKENS_SQL = f"""
+WITH segmented AS ({SEGMENT_SMART_SQL}),
+info AS (
+    SELECT word, pos AS pos_tag, entity, synonyms FROM lexicon
+    QUALIFY row_number() OVER (PARTITION BY word ORDER BY {_ONE_ROW_ORDER}) = 1
+)
+SELECT s.line_id, s.pos, s.word, i.pos_tag, i.entity, i.synonyms
+FROM segmented s LEFT JOIN info i USING (word)"""
