@@ -439,3 +439,36 @@ info AS (
 )
 SELECT s.line_id, s.pos, s.word, i.pos_tag, i.entity, i.synonyms
 FROM segmented s LEFT JOIN info i USING (word)"""
+
+
+def _numeral_fold_sql(word: str) -> str:
+    """DuckDB expression: Arabic digits for a Chinese numeral word, else NULL."""
+    digits = "['零', '〇', '一', '二', '两', '三', '四', '五', '六', '七', '八', '九']"
+    digit_values = "([0, 0, 1, 2, 2, 3, 4, 5, 6, 7, 8, 9]::BIGINT[])"
+    units = "['十', '百', '千']"
+    unit_values = "([10, 100, 1000]::BIGINT[])"
+    sections = "['万', '亿']"
+    section_values = "([10000, 100000000]::BIGINT[])"
+    start = "{'total': 0::BIGINT, 'section': 0::BIGINT, 'number': 0::BIGINT, 'units': false, 'digits': ''::VARCHAR}"
+    d = f"list_position({digits}, ch)"
+    u = f"list_position({units}, ch)"
+    s = f"list_position({sections}, ch)"
+    step = f"""CASE
+        WHEN {d} > 0 THEN {{'total': acc.total, 'section': acc.section, 'number': {digit_values}[{d}],
+                           'units': acc.units, 'digits': acc.digits || ({digit_values}[{d}])::VARCHAR}}
+        WHEN {u} > 0 THEN {{'total': acc.total,
+                           'section': acc.section + (CASE WHEN acc.number = 0 AND {u} = 1 THEN 1 ELSE acc.number END) * {unit_values}[{u}],
+                           'number': 0::BIGINT, 'units': true, 'digits': acc.digits}}
+        WHEN {s} = 2 THEN {{'total': (acc.total + acc.section + acc.number) * {section_values}[2],
+                           'section': 0::BIGINT, 'number': 0::BIGINT, 'units': true, 'digits': acc.digits}}
+        ELSE {{'total': acc.total + (acc.section + acc.number) * {section_values}[1],
+              'section': 0::BIGINT, 'number': 0::BIGINT, 'units': true, 'digits': acc.digits}} END"""
+    fold = f"list_reduce(string_split({word}, ''), lambda acc, ch: {step}, {start})"
+    return f"""CASE WHEN regexp_full_match({word}, '[零〇一二两三四五六七八九十百千万亿]+') THEN
+        (SELECT CASE WHEN f.units THEN (f.total + f.section + f.number)::VARCHAR ELSE f.digits END
+         FROM (SELECT {fold} AS f)) END"""
+
+
+CHINESE_NUMERALS_TO_DIGITS_SQL = f"""
+WITH segmented AS ({SEGMENT_COMPLEX_SQL})
+SELECT line_id, pos, start, word, coalesce({_numeral_fold_sql("word")}, word) AS text FROM segmented"""
