@@ -19,7 +19,8 @@ NON_HAN_CLASS = "[^一-龥]"
 
 # Inner punctuation the punctuation-keeping tokenizer leaves inside a token.
 KEPT_PUNCTUATION = "@#%.&+"
-PUNCTUATED_TOKEN = "[a-z0-9]+(?:[@#%.&+]+[a-z0-9]+)*"
+# Possessive, so that a token of any length is matched without deep recursion.
+PUNCTUATED_TOKEN = "[a-z0-9]++(?:[@#%.&+]++[a-z0-9]++)*+"
 
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 _LOWER = "abcdefghijklmnopqrstuvwxyz"
@@ -179,7 +180,10 @@ def chinese_numeral_digits(word: Column | str) -> Column:
         digit = F.element_at(digit_of, F.greatest(d, F.lit(1)))
         unit = F.element_at(unit_of, F.greatest(u, F.lit(1)))
         section = F.element_at(section_of, F.greatest(s, F.lit(1)))
-        leading = F.when((acc["number"] == 0) & (u == 1), F.lit(1)).otherwise(acc["number"])
+        # A unit with no digit before it stands for one of it: 十二 is 12, 千 is 1000.
+        leading = F.greatest(acc["number"], F.lit(1))
+        whole = acc["total"] + acc["section"] + acc["number"]
+        part = acc["section"] + acc["number"]
         return (
             F.when(
                 d > 0,
@@ -193,8 +197,8 @@ def chinese_numeral_digits(word: Column | str) -> Column:
             )
             .otherwise(
                 # 亿 scales everything read so far; 万 scales the current section only.
-                F.struct(F.when(s == 2, (acc["total"] + acc["section"] + acc["number"]) * section)
-                         .otherwise(acc["total"] + (acc["section"] + acc["number"]) * section).alias("total"),
+                F.struct(F.when(s == 2, F.greatest(whole, F.lit(1)) * section)
+                         .otherwise(acc["total"] + F.greatest(part, F.lit(1)) * section).alias("total"),
                          F.lit(0).cast("long").alias("section"), F.lit(0).cast("long").alias("number"),
                          F.lit(True).alias("units"), acc["digits"].alias("digits")),
             )

@@ -19,19 +19,21 @@ the largest ``freq`` is used.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.functions.text import HAN_CLASS, empty_string_array, punctuated_tokens
+from tessera.functions.text import (
+    HAN_CLASS,
+    NUMERAL_WORD,
+    chinese_numeral_digits,
+    empty_string_array,
+    punctuated_tokens,
+)
 from tessera.session import broadcast_if_small, spread_by
 
 MAX_WORD_LENGTH = 7
 MODES = ("smart", "complex", "fine")
 
-# Bound under which a stop list is inlined into the plan instead of joined;
-# an inlined list is scanned per token, so it must stay short.
-STOP_LIST_INLINE_ROWS = 1_000
-
 
 def lexicon_words(lexicon: DataFrame, max_length: int = MAX_WORD_LENGTH) -> DataFrame:
     """Distinct Han words of 1..``max_length`` characters with their largest frequency."""
@@ -72,29 +74,28 @@ def _run_entries(runs: DataFrame, words: DataFrame) -> DataFrame:
     Output ``(id, run_idx, run_start, run, entries)`` with ``entries[i]`` the
     struct of position ``i``.
     """
-    cands = runs.select(
-        "id",
-        "run_idx",
-        "run_start",
-        "run",
-        F.explode(F.sequence(F.lit(0), F.length("run") - 1)).alias("i"),
-    ).select(
-        "id",
-        "run_idx",
-        "run_start",
-        "run",
-        "i",
-        F.explode(
-            F.sequence(F.lit(1), F.least(F.lit(MAX_WORD_LENGTH), F.length("run") - F.col("i")))
-        ).alias("len"),
+    # Rows carry at most one word's length of text, never the run, so that the work
+    # grows with the length of a run and not with its square.
+    chars = F.split("run", "")
+    tails = F.transform(
+        F.sequence(F.lit(1), F.size(chars)),
+        lambda i: F.array_join(F.slice(chars, i, MAX_WORD_LENGTH), ""),
+    )
+    cands = (
+        runs.select("id", "run_idx", "run_start", tails.alias("tails"))
+        .select("id", "run_idx", "run_start", F.posexplode("tails").alias("i", "tail"))
+        .select(
+            "id", "run_idx", "run_start", "i", "tail",
+            F.explode(F.sequence(F.lit(1), F.length("tail"))).alias("len"),
+        )
+        .withColumn("word", F.left("tail", "len"))
+        .drop("tail")
     )
-    cands = cands.withColumn("word", F.substring("run", F.col("i") + 1, F.col("len")))
     lookup = broadcast_if_small(words.select("word", F.col("freq").alias("_freq")))
     matched = cands.join(lookup, "word", "left")
-    # Group on numeric keys only; the run text and offset are carried along.
     per_pos = matched.groupBy("id", "run_idx", "i").agg(
         F.first("run_start").alias("run_start"),
-        F.first("run").alias("run"),
+        F.max(F.when(F.col("len") == 1, F.col("word"))).alias("char"),
         F.sort_array(F.collect_list(F.when(F.col("_freq").isNotNull(), F.col("len")))).alias("lens"),
         F.coalesce(
             F.max(F.when((F.col("len") == 1) & (F.col("_freq") > 0), F.ln("_freq"))), F.lit(0.0)
@@ -102,7 +103,9 @@ def _run_entries(runs: DataFrame, words: DataFrame) -> DataFrame:
     )
     return per_pos.groupBy("id", "run_idx").agg(
         F.first("run_start").alias("run_start"),
-        F.first("run").alias("run"),
+        F.array_join(
+            F.transform(F.sort_array(F.collect_list(F.struct("i", "char"))), lambda e: e["char"]), ""
+        ).alias("run"),
         F.transform(
             F.sort_array(F.collect_list(F.struct("i", "lens", "lnf"))),
             lambda e: F.struct(
@@ -332,28 +335,48 @@ def clean_stop_words(stop_words: DataFrame) -> DataFrame:
 def remove_stopwords(df: DataFrame, tokens_col: str, stop_words: DataFrame) -> DataFrame:
     """Drop tokens equal to a stop entry (exact, case-sensitive), keeping order and repeats.
 
-    A stop list within ``STOP_LIST_INLINE_ROWS`` rows (counted first) is
-    inlined and applied inside each row; a larger one is applied with an
-    anti-join on (row, token) and regrouped.
+    The stop words that occur in each distinct token list are found with a join and taken
+    out in place, so a stop list of any size works the same and rows need no key.
+    """
+    lists = df.select(F.xxhash64(tokens_col).alias("_list"), F.explode(F.array_distinct(tokens_col)).alias("word"))
+    found = (
+        lists.join(clean_stop_words(stop_words), "word")
+        .groupBy("_list")
+        .agg(F.collect_set("word").alias("_stops"))
+    )
+    stops = F.coalesce("_stops", empty_string_array())
+    return (
+        df.join(found, F.xxhash64(tokens_col) == F.col("_list"), "left")
+        .withColumn(tokens_col, F.filter(tokens_col, lambda t: ~F.array_contains(stops, t)))
+        .drop("_list", "_stops")
+    )
+
+
+def words_and_numbers(lines: DataFrame, lexicon: DataFrame, id_col: str = "line_id", text_col: str = "value") -> DataFrame:
+    """Chunk-rule words, with neighbouring numeral characters joined to one number.
+
+    A lexicon seldom lists whole numbers, so a cut leaves them in pieces. ``text`` holds the
+    digits of a number and the word itself otherwise; ``pos`` is that of its first piece.
+    The round zero 〇, which lies outside the Han block, is read as 零.
     """
-    stops = clean_stop_words(stop_words)
-    n = stops.count()
-    if n <= STOP_LIST_INLINE_ROWS:
-        listed = [r["word"] for r in stops.collect()]
-        inline = F.array(*[F.lit(w) for w in listed]).cast("array<string>") if listed else empty_string_array()
-        return df.withColumn(tokens_col, F.filter(tokens_col, lambda t: ~F.array_contains(inline, t)))
-    keyed = df.withColumn("_rid", F.monotonically_increasing_id())
-    kept = (
-        keyed.select("_rid", F.posexplode(tokens_col).alias("_p", "word"))
-        .join(stops, "word", "left_anti")
-        .groupBy("_rid")
-        .agg(F.array_sort(F.collect_list(F.struct("_p", "word"))).alias("_k"))
+    lines = lines.withColumn(text_col, F.translate(text_col, "〇", "零"))
+    words = segment_words(lines, lexicon, "complex", id_col, text_col)
+    numeral = F.col("word").rlike(NUMERAL_WORD)
+    line = Window.partitionBy(id_col).orderBy("pos")
+    goes_on = numeral & F.lag(numeral).over(line) & (
+        F.lag(F.col("start") + F.length("word")).over(line) == F.col("start")
     )
+    first = F.sum(F.when(F.coalesce(goes_on, F.lit(False)), 0).otherwise(1)).over(line)
+    pieces = F.array_sort(F.collect_list(F.struct("pos", "start", "word")))
     return (
-        keyed.drop(tokens_col)
-        .join(kept, "_rid", "left")
-        .withColumn(tokens_col, F.coalesce(F.transform("_k", lambda x: x["word"]), empty_string_array()))
-        .drop("_rid", "_k")
+        words.withColumn("_number", first)
+        .groupBy(id_col, "_number")
+        .agg(pieces.alias("_p"))
+        .select(
+            id_col, F.col("_p")[0]["pos"].alias("pos"), F.col("_p")[0]["start"].alias("start"),
+            F.array_join(F.transform("_p", lambda p: p["word"]), "").alias("word"),
+        )
+        .withColumn("text", F.coalesce(chinese_numeral_digits("word"), F.col("word")))
     )
 
 

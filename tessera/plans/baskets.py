@@ -9,6 +9,8 @@ checkpoint folder when not given) and return the main result.
 
 from __future__ import annotations
 
+import sys
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -258,6 +260,14 @@ def rating_baskets_fpgrowth(
     return spark.read.parquet(f"{out}/itemsets")
 
 
+def rating_baskets_apriori_itemsets(
+    spark: SparkSession, tables_dir: str, min_support: float = 0.2, k: int | None = None
+) -> DataFrame:
+    """Frequent itemsets of the users' rating baskets, level by level up to ``k`` items."""
+    baskets = rating_item_sets(spark, tables_dir)
+    return mining.apriori_itemsets(baskets, min_support, k or sys.maxsize)
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB) for the default parameters, used by the tests.
 # ---------------------------------------------------------------------------

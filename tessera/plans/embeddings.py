@@ -24,31 +24,19 @@ def _english_sentences(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lines.select("line_id", english_tokens("value").alias("tokens"))
 
 
-# Tokens one training partition handles when the partition count is derived.
-TOKENS_PER_TRAINING_PARTITION = 10_000_000
+def _train(sentences: DataFrame, vector_size: int, min_count: int = 0, seed: int = 1, num_partitions: int = 1):
+    """Fit on sentences in id order, so a rerun in one session sees the same input order.
 
-
-def training_partitions(sentences: DataFrame) -> int:
-    """One partition per ``TOKENS_PER_TRAINING_PARTITION`` tokens, at most the cluster's cores.
-
-    Word2Vec trains each partition separately and averages the results, so
-    more partitions are faster but slightly noisier; small corpora keep one.
+    Each of ``num_partitions`` trains by itself and the results are averaged: more are
+    faster and slightly noisier. A large corpus needs one for every 10 million tokens or so.
     """
-    tokens = sentences.select(F.sum(F.size("tokens")).alias("n")).first()["n"] or 0
-    cores = sentences.sparkSession.sparkContext.defaultParallelism
-    return max(1, min(cores, -(-tokens // TOKENS_PER_TRAINING_PARTITION)))
-
-
-def _train(sentences: DataFrame, vector_size: int, min_count: int = 0, seed: int = 1, num_partitions: int | None = None):
-    """Fit on sentences in id order, so a rerun in one session sees the same input order."""
-    parts = num_partitions if num_partitions else training_partitions(sentences)
     return E.fit_word2vec(
         sentences.orderBy(sentences.columns[0]),
         "tokens",
         vector_size=vector_size,
         min_count=min_count,
         seed=seed,
-        num_partitions=parts,
+        num_partitions=num_partitions,
     )
 
 
@@ -58,7 +46,7 @@ def word2vec_fit(
     vector_size: int = 100,
     min_count: int = 0,
     seed: int = 1,
-    num_partitions: int | None = None,
+    num_partitions: int = 1,
     out_dir: str | None = None,
 ) -> DataFrame:
     """Train on the English tokens of every line, save the model, return ``(word, count)``."""
@@ -69,13 +57,13 @@ def word2vec_fit(
     return E.vocabulary_counts(sentences, "tokens", min_count)
 
 
-def word_vectors(spark: SparkSession, tables_dir: str, vector_size: int = 100, num_partitions: int | None = None) -> DataFrame:
+def word_vectors(spark: SparkSession, tables_dir: str, vector_size: int = 100, num_partitions: int = 1) -> DataFrame:
     """One trained vector per distinct English token: ``(word, vector)``."""
     model = _train(_english_sentences(spark, tables_dir), vector_size, num_partitions=num_partitions)
     return E.model_vectors(model)
 
 
-def document_vectors(spark: SparkSession, tables_dir: str, vector_size: int = 100, num_partitions: int | None = None) -> DataFrame:
+def document_vectors(spark: SparkSession, tables_dir: str, vector_size: int = 100, num_partitions: int = 1) -> DataFrame:
     """Mean trained vector of each line's English tokens: ``(line_id, vector)``; no tokens gives zeros."""
     sentences = cut_lineage(_english_sentences(spark, tables_dir))
     model = _train(sentences, vector_size, num_partitions=num_partitions)
@@ -103,7 +91,7 @@ def sentence_word2vec_synonyms(
     q: str | None = None,
     k: int = 10,
     vector_size: int = 20,
-    num_partitions: int | None = None,
+    num_partitions: int = 1,
     out_dir: str | None = None,
 ) -> DataFrame:
     """Simple tokens of non-empty lines, 20-dimensional vectors, the ``k`` words nearest ``q``.
@@ -134,7 +122,7 @@ def line_corpus_word2vec(
     tables_dir: str,
     q: str | None = None,
     vector_size: int = 100,
-    num_partitions: int | None = None,
+    num_partitions: int = 1,
     out_dir: str | None = None,
 ) -> DataFrame:
     """Segmented non-empty Chinese lines to 100-dimensional vectors and one mean vector per line.
@@ -162,7 +150,7 @@ def line_corpus_word2vec(
 
 
 def article_vectors(
-    spark: SparkSession, tables_dir: str, vector_size: int = 100, num_partitions: int | None = None
+    spark: SparkSession, tables_dir: str, vector_size: int = 100, num_partitions: int = 1
 ) -> DataFrame:
     """One vector per article: LF deleted, Chinese preset, trained vectors averaged: ``(path, vector)``."""
     lexicon = read_table(spark, tables_dir, "lexicon")

@@ -9,12 +9,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions import text as T
 from tessera.operators import segment as S
-from tessera.session import read_table
+from tessera.session import cut_lineage, read_table
 
 # Example blanking patterns: HTML tags, then braces and brackets.
 DEFAULT_PATTERNS = ("<[^>]*>", r"[{}\[\]]")
@@ -178,14 +178,58 @@ def recognize_person_names(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def chinese_numerals_to_digits(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Chunk-rule words of each line with Chinese numeral words rewritten as Arabic digits.
+    """Chunk-rule words of each line, with numbers in Chinese numerals joined and rewritten.
 
-    Output ``(line_id, pos, start, word, text)``; ``text`` is the digits for a
-    numeral word and the word itself otherwise.
+    Output ``(line_id, pos, start, word, text)``; ``text`` is the digits for a number and
+    the word itself otherwise.
     """
-    words = S.segment_words(corpus_lines(spark, tables_dir), lexicon(spark, tables_dir), "complex")
-    return words.select(
-        "line_id", "pos", "start", "word", F.coalesce(T.chinese_numeral_digits("word"), F.col("word")).alias("text")
+    return S.words_and_numbers(corpus_lines(spark, tables_dir), lexicon(spark, tables_dir))
+
+
+def segment_smart_by_user_lexicon(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Notes cut into the longest words of the base lexicon and the user dictionary.
+
+    Output ``(note_id, pos, start, word, source)``; ``source`` tells which of them lists the
+    word, the user dictionary first, and is null for a single character in neither.
+    """
+    both = extend_lexicon(spark, tables_dir)
+    words = S.segment_words(read_table(spark, tables_dir, "field_notes"), both, "smart", "note_id")
+    return words.join(both.select("word", "source"), "word", "left").select(
+        "note_id", "pos", "start", "word", "source"
+    )
+
+
+def _tokens_without_stopwords(spark: SparkSession, tables_dir: str, df: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    tokens = S.mixed_tokens(df, extend_lexicon(spark, tables_dir), id_col, text_col, "smart")
+    return S.remove_stopwords(tokens, "tokens", read_table(spark, tables_dir, "stop_words"))
+
+
+def segment_without_stopwords(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Chinese words and Latin tokens of every note, in order, without the stop list."""
+    notes = read_table(spark, tables_dir, "field_notes")
+    return _tokens_without_stopwords(spark, tables_dir, notes, "note_id", "value")
+
+
+def article_keywords(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` terms of greatest TF-IDF of every article: ``(path, rank, term, tf, tfidf)``.
+
+    Ties, after rounding to 9 decimals, go to the term that sorts first.
+    """
+    docs = articles(spark, tables_dir)
+    counts = cut_lineage(
+        _tokens_without_stopwords(spark, tables_dir, docs, "path", "content")
+        .select("path", F.explode("tokens").alias("term"))
+        .groupBy("path", "term")
+        .agg(F.count("*").alias("tf"))
+    )
+    idf = counts.groupBy("term").agg(F.log((F.lit(docs.count()) + 1.0) / (F.count("*") + 1)).alias("idf"))
+    best = Window.partitionBy("path").orderBy(F.desc(F.round("tfidf", 9)), "term")
+    return (
+        counts.join(idf, "term")
+        .withColumn("tfidf", F.col("tf") * F.col("idf"))
+        .withColumn("rank", F.row_number().over(best))
+        .where(F.col("rank") <= k)
+        .select("path", "rank", "term", "tf", "tfidf")
     )
 
 
@@ -439,36 +483,3 @@ info AS (
 )
 SELECT s.line_id, s.pos, s.word, i.pos_tag, i.entity, i.synonyms
 FROM segmented s LEFT JOIN info i USING (word)"""
-
-
-def _numeral_fold_sql(word: str) -> str:
-    """DuckDB expression: Arabic digits for a Chinese numeral word, else NULL."""
-    digits = "['零', '〇', '一', '二', '两', '三', '四', '五', '六', '七', '八', '九']"
-    digit_values = "([0, 0, 1, 2, 2, 3, 4, 5, 6, 7, 8, 9]::BIGINT[])"
-    units = "['十', '百', '千']"
-    unit_values = "([10, 100, 1000]::BIGINT[])"
-    sections = "['万', '亿']"
-    section_values = "([10000, 100000000]::BIGINT[])"
-    start = "{'total': 0::BIGINT, 'section': 0::BIGINT, 'number': 0::BIGINT, 'units': false, 'digits': ''::VARCHAR}"
-    d = f"list_position({digits}, ch)"
-    u = f"list_position({units}, ch)"
-    s = f"list_position({sections}, ch)"
-    step = f"""CASE
-        WHEN {d} > 0 THEN {{'total': acc.total, 'section': acc.section, 'number': {digit_values}[{d}],
-                           'units': acc.units, 'digits': acc.digits || ({digit_values}[{d}])::VARCHAR}}
-        WHEN {u} > 0 THEN {{'total': acc.total,
-                           'section': acc.section + (CASE WHEN acc.number = 0 AND {u} = 1 THEN 1 ELSE acc.number END) * {unit_values}[{u}],
-                           'number': 0::BIGINT, 'units': true, 'digits': acc.digits}}
-        WHEN {s} = 2 THEN {{'total': (acc.total + acc.section + acc.number) * {section_values}[2],
-                           'section': 0::BIGINT, 'number': 0::BIGINT, 'units': true, 'digits': acc.digits}}
-        ELSE {{'total': acc.total + (acc.section + acc.number) * {section_values}[1],
-              'section': 0::BIGINT, 'number': 0::BIGINT, 'units': true, 'digits': acc.digits}} END"""
-    fold = f"list_reduce(string_split({word}, ''), lambda acc, ch: {step}, {start})"
-    return f"""CASE WHEN regexp_full_match({word}, '[零〇一二两三四五六七八九十百千万亿]+') THEN
-        (SELECT CASE WHEN f.units THEN (f.total + f.section + f.number)::VARCHAR ELSE f.digits END
-         FROM (SELECT {fold} AS f)) END"""
-
-
-CHINESE_NUMERALS_TO_DIGITS_SQL = f"""
-WITH segmented AS ({SEGMENT_COMPLEX_SQL})
-SELECT line_id, pos, start, word, coalesce({_numeral_fold_sql("word")}, word) AS text FROM segmented"""

@@ -19,7 +19,9 @@ def _normal_uri(uri: str) -> str:
 def _relative(path_col: F.Column, root_uri: str) -> F.Column:
     """Path relative to ``root_uri`` with '/' separators."""
     prefix = _normal_uri(root_uri).rstrip("/") + "/"
-    normal = F.regexp_replace(path_col, "^([A-Za-z][A-Za-z0-9+.-]*):///", "$1:/")
+    # Spark gives paths in URI form; a plus sign is an ordinary character there.
+    decoded = F.url_decode(F.replace(path_col, F.lit("+"), F.lit("%2B")))
+    normal = F.regexp_replace(decoded, "^([A-Za-z][A-Za-z0-9+.-]*):///", "$1:/")
     return F.when(normal.startswith(prefix), F.substring(normal, len(prefix) + 1, 1 << 30)).otherwise(normal)
 
 
@@ -28,7 +30,7 @@ def _qualified(spark: SparkSession, root: str) -> str:
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(root)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.makeQualified(hadoop_path).toUri().toString()
+    return fs.makeQualified(hadoop_path).toString()
 
 
 def _whole_text(spark: SparkSession, root: str) -> DataFrame:
@@ -79,14 +81,14 @@ def read_text_lines(spark: SparkSession, root: str) -> DataFrame:
     """
     root_uri = _qualified(spark, root)
     files = _whole_text(spark, root)
-    body = F.regexp_replace("text", "\n\\z", "")
+    body = F.regexp_replace("text", "\r?\n?\\z", "")
     lines = F.split(body, "\r?\n", -1)
     return files.select(
         _relative(F.col("_uri"), root_uri).alias("file"), F.posexplode(lines).alias("_i", "_v")
     ).select(
         "file",
         (F.col("_i") + 1).cast("int").alias("line_no"),
-        F.regexp_replace("_v", "\r\\z", "").alias("value"),
+        F.col("_v").alias("value"),
     )
 
 

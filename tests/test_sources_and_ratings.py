@@ -62,12 +62,12 @@ def test_upsert_is_order_free_and_idempotent(spark, tmp_path):
 
     batch_a = spark.createDataFrame([(1, 1, 3, ts(10)), (1, 1, 4, ts(5)), (2, 1, 1, ts(1))], "user_id long, item_id long, rating int, ts timestamp")
     batch_b = spark.createDataFrame([(1, 1, 2, ts(20)), (1, 1, 2, ts(20)), (2, 2, 5, ts(2))], "user_id long, item_id long, rating int, ts timestamp")
-    one = R.upsert(spark, str(tmp_path / "t1"), batch_a)
-    one = R.upsert(spark, str(tmp_path / "t1"), batch_b)
-    again = R.upsert(spark, str(tmp_path / "t1"), batch_a)
-    two = R.upsert(spark, str(tmp_path / "t2"), batch_b)
-    two = R.upsert(spark, str(tmp_path / "t2"), batch_a)
-    whole = R.upsert(spark, str(tmp_path / "t3"), batch_a.unionByName(batch_b))
+    one = R.upsert(spark, str(tmp_path / "t1"), batch_a, "a")
+    one = R.upsert(spark, str(tmp_path / "t1"), batch_b, "b")
+    again = R.upsert(spark, str(tmp_path / "t1"), batch_a, "a")
+    two = R.upsert(spark, str(tmp_path / "t2"), batch_b, "b")
+    two = R.upsert(spark, str(tmp_path / "t2"), batch_a, "a")
+    whole = R.upsert(spark, str(tmp_path / "t3"), batch_a.unionByName(batch_b), "ab")
     want = [(1, 1, 2, ts(20), 4), (2, 1, 1, ts(1), 1), (2, 2, 5, ts(2), 1)]
     for table in (one, again, two, whole):
         assert_same_rows([tuple(r) for r in table.select("user_id", "item_id", "rating", "ts", "n_ratings").collect()], want)
@@ -114,6 +114,11 @@ def test_streaming_token_counts_restart(spark, tmp_path):
     run_updates(running_token_counts(stream_table(spark, str(src / "p1"), lines_schema)), sink, ck)
     again = {r["token"]: (r["occurrences"], r["lines"]) for r in latest_rows(spark, sink, ["token"], TOKEN_COUNT_SCHEMA).collect()}
     assert again == first
+    # New lines arrive while the stream is down: the kept state goes on.
+    spark.createDataFrame([(3, "b d")], schema).coalesce(1).write.mode("append").parquet(str(src / "p1"))
+    run_updates(running_token_counts(stream_table(spark, str(src / "p1"), lines_schema)), sink, ck)
+    later = {r["token"]: (r["occurrences"], r["lines"]) for r in latest_rows(spark, sink, ["token"], TOKEN_COUNT_SCHEMA).collect()}
+    assert later == {"a": (2, 1), "b": (3, 3), "c": (1, 1), "d": (1, 1)}
 
 
 def test_streaming_user_baskets_in_batches(spark, tmp_path):
