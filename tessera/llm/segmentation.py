@@ -70,19 +70,21 @@ class PieceLattice:
         for here in arcs:
             ahead.append(max(ahead[start] + score for start, score, _ in here))
         order, found = count(), []
-        queue: list = [(-ahead[-1], next(order), len(text), 0.0, None)]
+        # Among equal scores the path nearest to the start goes on, so ties cannot pile up.
+        queue: list = [(round(-ahead[-1], 6), len(text), next(order), 0.0, None)]
         while queue and len(found) < n:
-            total, _, end, behind, path = heappop(queue)
+            total, end, _, behind, path = heappop(queue)
             if end == 0:
                 ids: list[int] = []
                 while path:
                     ids += path[0]
                     path = path[1]
-                found.append((ahead[-1] + total, np.array(ids, dtype="<u4").tobytes()))
+                found.append((max(ahead[-1] - behind, 0.0), np.array(ids, dtype="<u4").tobytes()))
                 continue
             for start, score, ids in arcs[end - 1]:
                 reached = behind + score
-                heappush(queue, (-(reached + ahead[start]), next(order), start, reached, (ids, path)))
+                cost = round(-(reached + ahead[start]), 6)
+                heappush(queue, (cost, start, next(order), reached, (ids, path)))
         return ahead[-1], found
 
     def encode(self, text: str, n: int) -> list[tuple[float, bytes]]:
