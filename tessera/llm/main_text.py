@@ -12,6 +12,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tessera.llm.tables import stored
 from tessera.llm.url_aliases import url_parts
 
 _TAG = re.compile(
@@ -186,7 +187,11 @@ def main_texts(
     )
     size = F.struct(F.length("html"), F.xxhash64("html"))
     half = lambda k: F.min_by("html", F.when((F.pmod(F.xxhash64("url"), F.lit(2)) == k) & (F.col("html") != ""), size))
-    examples = rows.groupBy("host").agg(half(0).alias("first"), half(1).alias("second"))
+    # Stored, so that the join below deals the pages anew: joined straight to the
+    # aggregation, all pages of a very large host would have to stay in one task.
+    examples = stored(
+        rows.groupBy("host").agg(half(0).alias("first"), half(1).alias("second")), "host-examples"
+    )
 
     def read(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         tree = lru_cache(64)(parse)
