@@ -6,6 +6,7 @@ import re
 from collections.abc import Iterator
 from heapq import heappop, heappush, nsmallest
 from itertools import count
+from math import inf
 
 import numpy as np
 import pandas as pd
@@ -14,10 +15,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SPACE = "\u2581"
+# Scores are multiples of this, so that their sums are exact and ties are real ties.
+UNIT = 2.0**-20
 # A segmentation: what it costs more than the best one, and its ids as 32-bit numbers.
 Choice = tuple[float, bytes]
 
 
+def _octets(piece_id: int) -> bytes:
+    return piece_id.to_bytes(4, "little")
+
+
+def _best_ahead(arcs: list[list[tuple[int, float, bytes]]]) -> list[float]:
+    """The best score of every prefix."""
+    ahead = [0.0]
+    for here in arcs:
+        ahead.append(max([ahead[start] + score for start, score, _ in here]))
+    return ahead
+
+
 class PieceLattice:
     """N-best encoding and decoding with the pieces and scores of a model file.
 
@@ -29,99 +44,124 @@ class PieceLattice:
         model = sentencepiece.SentencePieceProcessor(model_file=model_path)
         ids = range(model.get_piece_size())
         usual = [i for i in ids if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i))]
-        self.pieces = {model.id_to_piece(i): (i, model.get_score(i)) for i in usual}
+        self.pieces = {
+            model.id_to_piece(i): (round(model.get_score(i) / UNIT) * UNIT, _octets(i)) for i in usual
+        }
         self.bytes = {int(model.id_to_piece(i)[3:5], 16): i for i in ids if model.is_byte(i)}
         self.unknown_id = model.unk_id()
         self.octets = {i: model.id_to_piece(i).replace(SPACE, " ").encode() for i in usual}
         self.octets |= {i: bytes([b]) for b, i in self.bytes.items()}
-        letters = [score for piece, (_, score) in self.pieces.items() if len(piece) == 1]
+        letters = [score for piece, (score, _) in self.pieces.items() if len(piece) == 1]
         self.worst = min(letters, default=0.0) - unknown
         self.longest = max(map(len, self.pieces))
         # Where no piece has a space after another character, words are segmented apart.
         inside = any(SPACE in piece.lstrip(SPACE) for piece in self.pieces)
         self.words = re.compile("(?s).+" if inside else f"{SPACE}*[^{SPACE}]+|{SPACE}+")
-        self.known: dict[tuple[str, int], tuple[float, list[Choice]]] = {}
+        self.known: dict[str, tuple[float, float, bytes]] = {}
         self.most_words = most_words
 
-    def arcs(self, text: str) -> list[list[tuple[int, float, tuple[int, ...]]]]:
+    def arcs(self, text: str) -> list[list[tuple[int, float, bytes]]]:
         """For every end, the pieces that end there: start, score and ids."""
-        found = []
+        found, pieces, longest = [], self.pieces, self.longest
         for end in range(1, len(text) + 1):
             here = []
-            for start in range(max(0, end - self.longest), end):
-                piece = self.pieces.get(text[start:end])
+            for start in range(end - longest if end > longest else 0, end):
+                piece = pieces.get(text[start:end])
                 if piece:
-                    here.append((start, piece[1], (piece[0],)))
-            if text[end - 1] not in self.pieces:
+                    here.append((start, *piece))
+            if text[end - 1] not in pieces:
                 octets = text[end - 1].encode("utf-8", "replace")
-                ids = tuple(self.bytes.get(b, self.unknown_id) for b in octets)
+                ids = b"".join(_octets(self.bytes.get(b, self.unknown_id)) for b in octets)
                 here.append((end - 1, self.worst, ids))
             found.append(here)
         return found
 
-    def best_of_word(self, text: str, n: int) -> tuple[float, list[Choice]]:
-        """The best score and up to ``n`` segmentations, by A* from the end of the text.
+    def best_of_word(self, text: str) -> tuple[float, float, bytes]:
+        """The best score, how much the second-best segmentation costs more, and the best ids.
+
+        Every other segmentation uses a piece that the best one does not. The best score
+        before a piece, its own and the best score after it add up to the best one with it.
+        """
+        arcs = self.arcs(text)
+        ahead = _best_ahead(arcs)
+        best, second, at, ids = ahead[-1], -inf, len(text), []
+        behind = [-inf] * len(text) + [0.0]
+        for end in range(len(text), 0, -1):
+            after, open_end = behind[end], end == at
+            for start, score, own in arcs[end - 1]:
+                reached = after + score
+                if reached > behind[start]:
+                    behind[start] = reached
+                total = reached + ahead[start]
+                if open_end and total == best:
+                    open_end, at = False, start
+                    ids.append(own)
+                elif total > second:
+                    second = total
+        return best, best - second, b"".join(reversed(ids))
+
+    def choices_of_word(self, text: str, n: int) -> list[Choice]:
+        """Up to ``n`` segmentations, best first, by A* from the end of the text.
 
         A forward pass gives the best score of every prefix. It is exactly what the rest of
         a path from the end can still reach, so paths leave the queue in order of score.
         """
         arcs = self.arcs(text)
-        ahead = [0.0]
-        for here in arcs:
-            ahead.append(max(ahead[start] + score for start, score, _ in here))
+        ahead = _best_ahead(arcs)
         order, found = count(), []
         # Among equal scores the path nearest to the start goes on, so ties cannot pile up.
-        queue: list = [(round(-ahead[-1], 6), len(text), next(order), 0.0, None)]
+        queue: list = [(-ahead[-1], len(text), next(order), 0.0, None)]
         while queue and len(found) < n:
-            total, end, _, behind, path = heappop(queue)
+            _, end, _, behind, path = heappop(queue)
             if end == 0:
-                ids: list[int] = []
+                ids = []
                 while path:
-                    ids += path[0]
+                    ids.append(path[0])
                     path = path[1]
-                found.append((max(ahead[-1] - behind, 0.0), np.array(ids, dtype="<u4").tobytes()))
+                found.append((ahead[-1] - behind, b"".join(ids)))
                 continue
-            for start, score, ids in arcs[end - 1]:
+            for start, score, own in arcs[end - 1]:
                 reached = behind + score
-                cost = round(-(reached + ahead[start]), 6)
-                heappush(queue, (cost, start, next(order), reached, (ids, path)))
-        return ahead[-1], found
+                heappush(queue, (-(reached + ahead[start]), start, next(order), reached, (own, path)))
+        return found
 
     def encode(self, text: str, n: int) -> list[tuple[float, bytes]]:
         """Up to ``n`` segmentations of a text with their scores, best first."""
         if not text:
             return [(0.0, b"")]
         words = self.words.findall(SPACE + text.replace(" ", SPACE))
-        choices = []
+        made = []
         for word in words:
-            made = self.known.get((word, n))
-            if made is None:
-                made = self.best_of_word(word, n)
+            own = self.known.get(word)
+            if own is None:
+                own = self.best_of_word(word)
                 if len(self.known) >= self.most_words:
                     self.known.clear()
                 if len(word) <= 64:
-                    self.known[word, n] = made
-            choices.append(made)
-        best = sum(score for score, _ in choices)
+                    self.known[word] = own
+            made.append(own)
+        best = sum(score for score, _, _ in made)
+        ids = [own for _, _, own in made]
         # Only the n - 1 words with the cheapest second choice can differ in the n best.
-        open_words = [(c[1][1][0], k) for k, c in enumerate(choices) if len(c[1]) > 1]
+        open_words = nsmallest(n - 1, ((gap, k) for k, (_, gap, _) in enumerate(made) if gap < inf))
+        choices = {k: self.choices_of_word(words[k], n) for _, k in open_words}
         ranked: list[tuple[float, tuple[tuple[int, int], ...]]] = [(0.0, ())]
-        for _, k in nsmallest(n - 1, open_words):
+        for k, own in choices.items():
+            ids[k] = own[0][1]
             ranked = nsmallest(
                 n,
                 (
                     (cost + more, (*changes, (k, choice)) if choice else changes)
                     for cost, changes in ranked
-                    for choice, (more, _) in enumerate(choices[k][1])
+                    for choice, (more, _) in enumerate(own)
                 ),
             )
-        ids = [made[0][1] for _, made in choices]
         found = []
         for cost, changes in ranked:
-            own = ids.copy() if changes else ids
+            changed = ids.copy() if changes else ids
             for k, choice in changes:
-                own[k] = choices[k][1][choice][1]
-            found.append((best - cost, b"".join(own)))
+                changed[k] = choices[k][choice][1]
+            found.append((best - cost, b"".join(changed)))
         return found
 
     def decode(self, ids: bytes) -> str:
