@@ -3,8 +3,8 @@
 Baskets are DataFrames ``(basket_id, items array<T>)``. Two miners are offered:
 
 * level-wise counting (Apriori): every level is a distributed count of the
-  itemsets that extend a frequent itemset of the level below inside one
-  basket, so only itemsets whose every prefix is frequent are ever counted;
+  itemsets made of two frequent itemsets of the level below that lie in one
+  basket and differ in their last item only;
 * FP-Growth, the parallel pattern-growth miner of ``pyspark.ml``.
 
 Both use the same support rule: an itemset is frequent when the number of
@@ -30,6 +30,9 @@ RULE_COLUMNS = [
     "confidence_over_support",
 ]
 
+# A basket with more frequent items than this is extended in several tasks.
+BASKET_PART_ITEMS = 64
+
 
 class EmptyLevelError(ValueError):
     """Raised in strict mode when a requested level has no frequent itemset."""
@@ -164,10 +167,11 @@ def apriori_itemsets(
     """Frequent itemsets of 1..``max_size`` items by level-wise counting.
 
     Output ``(items, freq, size)``, items sorted ascending. Each level keeps a
-    table of (basket, frequent itemset) containments; the next level extends
-    every containment by the basket's larger frequent items and counts the
-    results with a partial (map-side) aggregation. Every level is written to
-    the checkpoint folder, so a lost executor never reruns earlier levels.
+    table of (basket, frequent itemset) containments; the next level joins those
+    of a basket that share all but the last item and counts the results with a
+    partial (map-side) aggregation. Every row is a basket of its own, whatever its
+    ``basket_id``. Every level is written to the checkpoint folder, so a lost
+    executor never reruns earlier levels.
     A level with no itemsets ends the result there, or raises under ``strict``.
     """
     return apriori_levels(baskets, min_support, max_size, strict)[0]
@@ -184,7 +188,7 @@ def apriori_levels(
     check_support(min_support)
     if max_size < 1:
         raise ValueError(f"max_size must be >= 1, got {max_size}")
-    clean = cut_lineage(distinct_baskets(baskets))
+    clean = cut_lineage(distinct_baskets(baskets).withColumn("basket_id", F.monotonically_increasing_id()))
     n = clean.count()
     return _level_wise(clean, n, min_support, max_size, strict), n
 
@@ -206,33 +210,25 @@ def _level_wise(clean: DataFrame, n: int, min_support: float, max_size: int, str
     if max_size == 1 or no_singles:
         return _union_levels(levels)
 
-    # Baskets reduced to frequent items, partitioned by basket so every
-    # level's join with them reuses the same partitioning.
+    # Baskets reduced to frequent items. A wide basket goes to several parts, each of which
+    # makes the itemsets that start with its share of the items; all levels keep the parts.
     frequent = broadcast_if_small(singles.select("item"))
-    pruned = (
+    parts = F.ceil(F.size("items") / BASKET_PART_ITEMS).cast("int")
+    baskets = (
         clean.select("basket_id", F.explode("items").alias("item"))
         .join(frequent, "item", "left_semi")
         .groupBy("basket_id")
         .agg(F.array_sort(F.collect_list("item")).alias("items"))
         .where(F.size("items") >= 2)
+        .select("basket_id", "items", parts.alias("_parts"), F.explode(F.sequence(F.lit(0), parts - 1)).alias("part"))
     )
-    pruned = cut_lineage(spread_by(pruned, "basket_id"))
-    contained = pruned.select("basket_id", F.explode("items").alias("_x")).select(
-        "basket_id", F.array("_x").alias("itemset")
+    own = F.filter("items", lambda x: F.pmod(F.hash(x), F.col("_parts")) == F.col("part"))
+    groups = spread_by(baskets, "basket_id", "part").select(
+        "basket_id", "part", F.slice("items", 1, 0).alias("prefix"), own.alias("heads"), "items"
     )
 
     for size in range(2, max_size + 1):
-        extended = (
-            contained.join(pruned, "basket_id")
-            .select(
-                "basket_id",
-                "itemset",
-                F.explode(
-                    F.filter("items", lambda x: x > F.element_at(F.col("itemset"), -1))
-                ).alias("_x"),
-            )
-            .select("basket_id", F.concat("itemset", F.array("_x")).alias("itemset"))
-        )
+        extended = _extend(groups)
         if size < max_size:
             # Read twice (counted, then kept as the next level's containments).
             extended = cut_lineage(extended)
@@ -250,10 +246,28 @@ def _level_wise(clean: DataFrame, n: int, min_support: float, max_size: int, str
         if size == max_size:
             break
         keys = broadcast_if_small(counted.select("itemset"))
-        contained = cut_lineage(extended.join(keys, "itemset", "left_semi"))
+        last = F.array_sort(F.collect_list(F.element_at("itemset", -1)))
+        groups = (
+            extended.join(keys, "itemset", "left_semi")
+            .groupBy("basket_id", "part", F.slice("itemset", 1, size - 1).alias("prefix"))
+            .agg(last.alias("items"))
+            .withColumn("heads", F.col("items"))
+        )
     return _union_levels(levels)
 
 
+def _extend(groups: DataFrame) -> DataFrame:
+    """Itemsets of a group's prefix, one of its heads and one larger item: ``(basket_id, part, itemset)``."""
+    return (
+        groups.select("basket_id", "part", "prefix", "items", F.explode("heads").alias("_head"))
+        .select(
+            "basket_id", "part", "prefix", "_head",
+            F.explode(F.filter("items", lambda x: x > F.col("_head"))).alias("_last"),
+        )
+        .select("basket_id", "part", F.concat("prefix", F.array("_head", "_last")).alias("itemset"))
+    )
+
+
 def _union_levels(levels: list[DataFrame]) -> DataFrame:
     out = levels[0]
     for level in levels[1:]:

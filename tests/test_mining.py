@@ -162,3 +162,16 @@ def test_odd_tables_miners_agree(spark, odd):
     fp = mining.fpgrowth_itemsets(baskets, 0.01).select("items", "freq")
     assert_same_rows([tuple(r) for r in ap.collect()], [tuple(r) for r in fp.collect()])
     assert ap.where(F.size("items") >= 2).count() > 0
+
+
+def test_wide_baskets_are_shared_between_tasks(spark, monkeypatch):
+    """Parts of a basket give the itemsets of the whole; repeated and null ids stay apart."""
+    monkeypatch.setattr(mining, "BASKET_PART_ITEMS", 3)
+    wide = [f"i{k:02d}" for k in range(14)]
+    lines = [wide, wide[:9], wide[3:], wide[::2], ["z"], []]
+    b = spark.createDataFrame(
+        [(k, items) for k, items in zip([1, 1, None, None, 2, 3], lines)], "basket_id long, items array<string>"
+    )
+    got = {tuple(r["items"]): r["freq"] for r in mining.apriori_itemsets(b, 0.5, 4).collect()}
+    want = brute_itemsets([" ".join(items) for items in lines], 0.5)
+    assert got == {items: n for items, n in want.items() if len(items) <= 4} and any(len(i) == 4 for i in got)
