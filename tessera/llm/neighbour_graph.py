@@ -133,7 +133,9 @@ def nearest_by_product(
     Vectors are dealt at random into shards of about ``shard_rows``, each with its own
     graph. One more component gives all vectors of a shard the same norm, so that the
     nearest are those of largest product. Each block of ``query_rows`` queries walks each
-    shard's graph with a beam, and the best of all shards are ranked.
+    shard's graph with a beam, and the best of all shards are ranked. Equal vectors are one
+    point, as links between them would lead nowhere else; the point stands for as many of
+    their rows as one query can return.
     """
 
     def tidy(df: DataFrame) -> DataFrame:
@@ -142,6 +144,23 @@ def nearest_by_product(
         )
         return rows.where(F.col("id").isNotNull() & usable(F.col("v"))).withColumn("dims", F.size("v"))
 
+    def distinct(df: DataFrame) -> DataFrame:
+        """Each vector once; ``id`` holds its ids in order, each as often as it has rows."""
+        rows = df.withColumn("key", F.xxhash64("v"))
+        # One more id than asked for, as a query leaves out its own.
+        place = F.row_number().over(Window.partitionBy("key").orderBy("id"))
+        ids = (
+            rows.groupBy("key", "id")
+            .agg(F.least(F.count(F.lit(1)), F.lit(k)).cast("int").alias("times"))
+            .withColumn("place", place)
+            .where(F.col("place") <= k + 1)
+            .groupBy("key")
+            .agg(F.sort_array(F.collect_list(F.struct("id", "times"))).alias("ids"))
+            .select("key", F.flatten(F.transform("ids", lambda x: F.array_repeat(x["id"], x["times"]))).alias("id"))
+        )
+        once = rows.groupBy("key").agg(F.any_value("v").alias("v"), F.any_value("dims").alias("dims"))
+        return once.join(ids, "key").select("id", "v", "dims")
+
     def packed(df: DataFrame, rows: int, name: str) -> DataFrame:
         """Blocks of about ``rows`` vectors of one length, a row each."""
         sizes = {r["dims"]: -(-r["count"] // rows) for r in df.groupBy("dims").count().collect()}
@@ -165,39 +184,45 @@ def nearest_by_product(
                 norms = ((points / size) ** 2).sum(axis=1)
                 lifted = np.c_[points / size, np.sqrt(np.maximum(norms.max() - norms, 0))]
                 links, entry = build_graph(lifted.astype(np.float32))
+                ends = np.cumsum([len(own) for own in row.ids])
                 yield pd.DataFrame(
                     {"dims": [row.dims], "shard": [row.shard], "entry": [entry],
-                     "ids": [np.asarray(row.ids, "<i8").tobytes()], "vectors": [points.tobytes()],
+                     "ids": [np.concatenate(row.ids).astype("<i8").tobytes()],
+                     "ends": [ends.astype("<i8").tobytes()], "vectors": [points.tobytes()],
                      "lifted": [lifted.astype("<f4").tobytes()], "links": [links.astype("<i4").tobytes()]}
                 )
 
     def search(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             for row in frame.itertuples(index=False):
-                ids = np.frombuffer(row.ids, "<i8")
-                points = np.frombuffer(row.vectors).reshape(len(ids), -1)
-                lifted = np.frombuffer(row.lifted, "<f4").reshape(len(ids), -1)
-                links = np.frombuffer(row.links, "<i4").reshape(len(ids), -1).astype(np.int64)
+                ids, ends = np.frombuffer(row.ids, "<i8"), np.frombuffer(row.ends, "<i8")
+                copies = np.diff(ends, prepend=0)
+                points = np.frombuffer(row.vectors).reshape(len(ends), -1)
+                lifted = np.frombuffer(row.lifted, "<f4").reshape(len(ends), -1)
+                links = np.frombuffer(row.links, "<i4").reshape(len(ends), -1).astype(np.int64)
                 asked = np.stack(row.vs).astype(np.float64)
                 turned = np.c_[asked / np.abs(asked).max(axis=1, keepdims=True), np.zeros(len(asked))]
                 met = beam_search(lifted, links, turned.astype(np.float32), row.entry, beam)
-                score = np.einsum("qbd,qd->qb", points[met], asked)
-                names = np.asarray(row.asked)[:, None]
-                score[(met < 0) | (ids[met] == names)] = -np.inf
-                order = np.lexsort((ids[met], -score), axis=1)[:, :k]
-                score = np.take_along_axis(score, order, axis=1)
-                found = np.take_along_axis(ids[met], order, axis=1)
-                kept = score > -np.inf
-                yield pd.DataFrame(
-                    {"query_id": np.broadcast_to(names, kept.shape)[kept], "id": found[kept],
-                     "score": score[kept]}
-                )
+                score = np.einsum("qbd,qd->qb", points[met], asked)[met >= 0]
+                query, point = np.nonzero(met >= 0)[0], met[met >= 0]
+                # Every row of every point met, as a candidate of its own.
+                each = np.repeat(np.arange(len(point)), copies[point])
+                last = np.cumsum(copies[point])[each]
+                found = ids[ends[point[each]] - last + np.arange(len(each))]
+                query, score = query[each], score[each]
+                names = np.asarray(row.asked)[query]
+                order = np.lexsort((found, -score, query))
+                order = order[found[order] != names[order]]
+                place = np.arange(len(order)) - np.searchsorted(query[order], query[order])
+                kept = order[place < k]
+                yield pd.DataFrame({"query_id": names[kept], "id": found[kept], "score": score[kept]})
 
     tasks = spread_count(vectors.sparkSession)
+    once = stored(distinct(tidy(vectors)), "distinct-vectors")
     built = stored(
-        packed(tidy(vectors), shard_rows, "shard").repartition(tasks, "dims", "shard").mapInPandas(
+        packed(once, shard_rows, "shard").repartition(tasks, "dims", "shard").mapInPandas(
             graphs,
-            "dims int, shard int, entry int, ids binary, vectors binary, lifted binary, links binary",
+            "dims int, shard int, entry int, ids binary, ends binary, vectors binary, lifted binary, links binary",
         ),
         "neighbour-graphs",
     )
@@ -211,7 +236,7 @@ def nearest_by_product(
     return (
         asked.join(built, ["dims", "shard"])
         .repartition(tasks, "shard", "part")
-        .select("asked", "vs", "entry", "ids", "vectors", "lifted", "links")
+        .select("asked", "vs", "entry", "ids", "ends", "vectors", "lifted", "links")
         .mapInPandas(search, "query_id long, id long, score double")
         .withColumn("rank", F.row_number().over(best))
         .where(F.col("rank") <= k)

@@ -276,6 +276,22 @@ def test_nearest_by_product_recall(spark):
     assert hits >= 0.9 * 20 * 150
 
 
+def test_nearest_by_product_reaches_every_copy(spark):
+    rng = np.random.default_rng(8)
+    points = rng.standard_normal((1500, 12))
+    points[:500], points[500:1100] = points[0], np.repeat(points[500:520], 30, axis=0)
+    ids = np.r_[np.arange(1499), 1400]
+    table = spark.createDataFrame([(int(i), v.tolist()) for i, v in zip(ids, points, strict=True)], "vec_id long, embedding array<double>")
+    got = nearest_by_product(table, table.where("vec_id % 20 = 0 and vec_id < 1400"), shard_rows=400).toPandas()
+    hits = 0
+    for query, found in got.groupby("query_id"):
+        scores = (points @ points[query]).round(9)
+        best = [i for i in np.lexsort((ids, -scores)) if ids[i] != query][:20]
+        hits += len(set(ids[best]) & set(found["vec_id"]))
+        assert len(found) == 20
+    assert hits >= 0.95 * 20 * 70
+
+
 def test_empty_tables(spark):
     docs, vectors = documents(spark, ["x"]).limit(0), "vec_id long, embedding array<float>, label int"
     vectors, pages = spark.createDataFrame([], vectors), spark.createDataFrame([], "page_id long, url string, html string")
