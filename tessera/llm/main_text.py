@@ -9,6 +9,7 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,7 +22,7 @@ _TAG = re.compile(
     re.S | re.I,
 )
 _NAME = re.compile(r"<(/?)([a-z][a-z0-9:-]*)", re.I)
-_MARKS = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
+_MARKS = re.compile(r"\b(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 _HIDDEN = re.compile(r"\shidden(?=[\s>=])|display\s*:\s*none|aria-hidden\s*=\s*[\"']?true", re.I)
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 _INLINE = set(
@@ -42,12 +43,16 @@ _BOILERPLATE = re.compile(
 
 
 class Node:
-    """An element, or a block of text with no tag of its own."""
+    """An element, or a block of text with no tag of its own.
 
-    __slots__ = ("tag", "text", "children", "aside")
+    ``aside`` elements hold no article text. ``hint`` is a word that often, but not always,
+    marks such an element.
+    """
+
+    __slots__ = ("tag", "text", "children", "aside", "hint")
 
-    def __init__(self, tag: str, text: str = "", aside: bool = False):
-        self.tag, self.text, self.aside = tag, text, aside
+    def __init__(self, tag: str, text: str = "", aside: bool = False, hint: str = ""):
+        self.tag, self.text, self.aside, self.hint = tag, text, aside, hint
         self.children: list[Node] = []
 
 
@@ -86,11 +91,16 @@ def parse(page: str) -> Node:
             open_nodes.pop()
         if tag in _VOID or tag in ("html", "body") and tag in tags[1:] or tag == "html":
             continue
-        marks = " ".join(filter(None, (m[1] or m[2] or m[3] for m in _MARKS.finditer(match[0]))))
         aside = tag in _ASIDE or tag == "header" and not _MAIN & set(tags)
+        hint = ""
         if tag not in _MAIN and tag != "body":
-            aside = aside or bool(marks and _BOILERPLATE.search(marks))
-        node = Node(tag, aside=aside or bool(_HIDDEN.search(match[0])))
+            for mark in _MARKS.finditer(match[0]):
+                value = mark[2] or mark[3] or mark[4] or ""
+                # A class that is such a word is clear; an id or a compound may name a topic.
+                aside = aside or mark[1].lower() != "id" and any(map(_BOILERPLATE.fullmatch, value.split()))
+                found = _BOILERPLATE.search(value)
+                hint = hint or (found[0].strip(" _-").lower() if found else "")
+        node = Node(tag, aside=aside or bool(_HIDDEN.search(match[0])), hint=hint)
         open_nodes[-1].children.append(node)
         open_nodes.append(node)
     words.append(page[at:])
@@ -103,7 +113,7 @@ def align(a: Node, b: Node) -> tuple[int, list[tuple[Node, Node]]]:
     if a.tag != b.tag or a.aside != b.aside:
         return 0, []
     rows, columns = len(a.children), len(b.children)
-    if not rows or not columns:
+    if not rows or not columns or a.aside:
         return 1, [(a, b)]
     pairs = [[align(x, y) for y in b.children] for x in a.children]
     best = np.zeros((rows + 1, columns + 1), dtype=np.int64).tolist()
@@ -132,6 +142,15 @@ def _blocks(node: Node) -> Iterator[Node]:
         waiting += [child for child in reversed(node.children) if not child.aside]
 
 
+def _hinted(node: Node) -> Iterator[Node]:
+    waiting = [node]
+    while waiting:
+        node = waiting.pop()
+        if node.hint:
+            yield node
+        waiting += [child for child in node.children if not child.aside]
+
+
 def _regions(node: Node) -> Iterator[Node]:
     waiting = [node]
     while waiting:
@@ -142,30 +161,51 @@ def _regions(node: Node) -> Iterator[Node]:
             waiting += [child for child in reversed(node.children) if not child.aside]
 
 
-def extract(page: str, others: list[Node]) -> str:
-    """The article of a page, given other pages of the same host.
+def traits(tree: Node, example: Node) -> dict[int, int]:
+    """What may recur on other pages of the host: a key for each block and each hinted element.
 
-    A block that an aligned page has with the same text is template, any other is a slot
-    that holds content; a page whose blocks are all the same is a copy and tells nothing.
-    The region (``article`` or ``main``) with most slot text is the article, whole, as
-    passages may well recur between articles. Without such regions the slots are the
-    article. Parts marked as menus, adverts and the like are left out before.
+    It is a hash of the text, or of the tag and the hint, and of the place: the element of
+    the example page that the surroundings are aligned with. So a notice keeps its key when
+    the number of paragraphs before it changes.
+    """
+    waiting, number = [example], {}
+    while waiting:
+        node = waiting.pop()
+        number[id(node)] = len(number)
+        waiting += node.children
+    place = {id(x): number[id(y)] for x, y in align(tree, example)[1]}
+    keys, walk = {}, [(tree, 0, 0)]
+    while walk:
+        node, outer, inner = walk.pop()
+        if node.text or node.hint:
+            what = f"{outer} {node.text}" if node.text else f"{inner}<{node.tag} {node.hint}"
+            keys[id(node)] = xxhash.xxh64_intdigest(what.encode("utf-8", "replace")) >> 1
+        own = place.get(id(node), inner)
+        walk += [(child, inner, own) for child in node.children if not child.aside]
+    return keys
+
+
+def extract(page: str, example: Node | None, template: set[int] | None) -> str:
+    """The article of a page, given an example page and the recurring traits of its host.
+
+    Blocks that recur are template, others are content. The region (``article`` or
+    ``main``) with most content is the article; without regions the whole page is. Hinted
+    elements are left out if they recur too. ``template`` is None for a host with too few
+    pages to tell: then the hints alone decide. A page without any content of its own is a
+    copy, and its blocks are kept.
     """
     tree = parse(page)
-    template: set[int] = set()
-    every = {id(block): block for block in _blocks(tree)}
-    for other in others:
-        same = {id(x) for x, y in align(tree, other)[1] if x.text and x.text == y.text}
-        if not every.keys() <= same:
-            template |= same
-    slot = lambda block: len(block.text) * (id(block) not in template)
-    regions = list(_regions(tree))
-    if regions:
-        sizes = [(sum(map(slot, _blocks(r))), sum(len(b.text) for b in _blocks(r))) for r in regions]
-        chosen = _blocks(regions[max(range(len(regions)), key=lambda k: (sizes[k], -k))])
-    else:
-        chosen = (block for key, block in every.items() if key not in template)
-    return "\n".join(block.text for block in chosen)
+    keys = traits(tree, example) if example and template is not None else {}
+    waiting = [tree]
+    while waiting:
+        node = waiting.pop()
+        node.aside = node.aside or bool(node.hint) and (template is None or keys.get(id(node)) in template)
+        waiting += [child for child in node.children if not node.aside]
+    content = lambda node: [b for b in _blocks(node) if not template or keys.get(id(b)) not in template]
+    regions = list(_regions(tree)) or [tree]
+    sizes = [(sum(len(b.text) for b in content(r)), sum(len(b.text) for b in _blocks(r))) for r in regions]
+    chosen = regions[max(range(len(regions)), key=lambda k: (sizes[k], -k))]
+    return "\n".join(block.text for block in content(chosen) or _blocks(chosen))
 
 
 def main_texts(
@@ -174,31 +214,70 @@ def main_texts(
     """One row per page: its id, url, ``text`` of the article and ``n_chars``.
 
     Blocks of the article are joined by line feeds; white space inside a block is one space.
-    Each page is aligned with the two shortest pages of its host, one of either half of the
-    urls, so that the longest page costs no more than its own length. A host with one page
-    has nothing to align with, and only the marked parts are left out. A null or empty page
-    gives an empty text; repeated rows give repeated results; other columns are not read.
-    An empty table gives an empty result.
+    Every page is aligned with one of median length of its host, and each text is counted
+    with its place over all different pages of the host. It is template on at least three
+    pages and a tenth of all, and on half of them where pages are few, so that some copies
+    of an article do not make its text template. A host with fewer than three different
+    pages has too little to compare, and only the marked parts are left out. A null or empty
+    page gives an empty text; repeated rows give repeated results; other columns are not
+    read. An empty table gives an empty result.
     """
     rows = pages.select(
         F.col(id_col).alias("id"), F.col(url_col).alias("url"),
         F.coalesce(F.col(html_col), F.lit("")).alias("html"),
         url_parts(F.col(url_col))[0].alias("host"),
     )
-    size = F.struct(F.length("html"), F.xxhash64("html"))
-    half = lambda k: F.min_by("html", F.when((F.pmod(F.xxhash64("url"), F.lit(2)) == k) & (F.col("html") != ""), size))
-    # Stored, so that the join below deals the pages anew: joined straight to the
+    filled = rows.where("html <> ''").select("host", "html", F.length("html").alias("size"))
+    # Stored, here and below, so that the joins deal the pages anew: joined straight to the
     # aggregation, all pages of a very large host would have to stay in one task.
+    middle = stored(
+        filled.groupBy("host").agg(F.percentile_approx("size", 0.5).alias("middle")), "host-lengths"
+    )
+    nearest = F.struct(F.abs(F.col("size") - F.col("middle")), F.xxhash64("html"))
     examples = stored(
-        rows.groupBy("host").agg(half(0).alias("first"), half(1).alias("second")), "host-examples"
+        filled.join(middle, "host").groupBy("host").agg(F.min_by("html", nearest).alias("example")),
+        "host-examples",
+    )
+
+    def note(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        tree = lru_cache(64)(parse)
+        for frame in frames:
+            found = []
+            for host, page, example in zip(frame["host"], frame["html"], frame["example"], strict=True):
+                parsed = parse(page)
+                texts = "\n".join(block.text for block in _blocks(parsed))
+                same = xxhash.xxh64_intdigest(texts.encode("utf-8", "replace")) >> 1
+                hints = {id(node) for node in _hinted(parsed)}
+                keys = {(key, at in hints) for at, key in traits(parsed, tree(example)).items()}
+                found += [(host, same, key, hint) for key, hint in keys] + [(host, same, -1, False)]
+            yield pd.DataFrame(found, columns=["host", "page", "key", "hint"])
+
+    counted = stored(
+        filled.join(examples, "host")
+        .select("host", "html", "example")
+        .mapInPandas(note, "host string, page long, key long, hint boolean")
+        .distinct()
+        .groupBy("host", "key", "hint")
+        .agg(F.count(F.lit(1)).alias("on"))
+        .where("on >= 3"),
+        "recurring-traits",
+    )
+    totals = counted.where("key = -1").select("host", F.col("on").alias("all"))
+    wide = F.greatest(F.least(F.col("all") / 2, F.lit(10)), F.col("all") / 10)
+    template = (
+        counted.join(totals, "host")
+        .where(F.col("hint") | (F.col("on") >= wide))
+        .groupBy("host")
+        .agg(F.collect_set("key").alias("template"))
     )
+    known = stored(examples.join(template, "host", "left"), "host-templates")
 
     def read(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         tree = lru_cache(64)(parse)
         for frame in frames:
             texts = [
-                extract(page, [tree(x) for x in (first, second) if x and x != page])
-                for page, first, second in zip(frame["html"], frame["first"], frame["second"], strict=True)
+                extract(page, example and tree(example), None if keys is None else set(keys))
+                for page, example, keys in zip(frame["html"], frame["example"], frame["template"], strict=True)
             ]
             yield pd.DataFrame(
                 {"id": frame["id"], "url": frame["url"], "text": texts, "n_chars": [len(t) for t in texts]}
@@ -206,8 +285,8 @@ def main_texts(
 
     kind = pages.schema[id_col].dataType.simpleString()
     return (
-        rows.join(examples, "host", "left")
-        .select("id", "url", "html", "first", "second")
+        rows.join(known, "host", "left")
+        .select("id", "url", "html", "example", "template")
         .mapInPandas(read, f"id {kind}, url string, text string, n_chars long")
         .withColumnsRenamed({"id": id_col, "url": url_col})
     )

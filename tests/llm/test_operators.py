@@ -112,6 +112,22 @@ def test_main_text_without_the_frame_of_the_page(spark):
     assert {got[k] for k in (4, 5)} <= {"Sea and\nsky", "Fire\nice"}
 
 
+def test_main_text_without_what_recurs_on_the_host(spark):
+    notice, said = "<p>Read us daily</p>", "<p>A passage that {} copies share.</p>"
+    pages = []
+    for k in range(40):
+        own = "".join(f"<p>Text {k} {n}</p>" for n in range(1 + k % 4))
+        part = f"<h2 id=search-history>Searches {k}</h2>" if k == 7 else said.format(k % 13) if k > 20 else ""
+        pages.append((k, f"http://a.io/{k}", f"<body><article>{own}{part}{notice}</article>"))
+        pages.append((100 + k, f"http://b.io/{k}", f"<body><div>Start</div><div>{own}{part}</div>{notice}"))
+    pages += [(200 + k, f"http://b.io/stub{k}", "<h1>Gone</h1>") for k in range(3)]
+    got = {r["page_id"]: r["text"] for r in main_texts(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
+    for k in range(40):
+        want = [f"Text {k} {n}" for n in range(1 + k % 4)]
+        want += [f"Searches {k}"] if k == 7 else [f"A passage that {k % 13} copies share."] if k > 20 else []
+        assert got[k] == got[100 + k] == "\n".join(want)
+
+
 PLAIN = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
     "card": r"[0-9]([\x20-]?[0-9])+", "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
