@@ -94,7 +94,8 @@ def identify_language(
     text: Column | str,
     dictionaries: list[tuple[str, int, bytes]],
     min_margin: float = 0.002,
-    min_bytes: int = 500,
+    noise: float = 0.3,
+    short: int = 1024,
     block: int = 8192,
 ) -> Column:
     """The language whose dictionary encodes a text in the fewest bytes, as a struct.
@@ -102,10 +103,12 @@ def identify_language(
     ``lang`` is that language, or ``und`` for a text that is null or has no letter; ties go
     to the more frequent language. ``score`` (0 to 1) weighs the languages by two to the
     power of minus their bits. ``margin`` is what the second language needs more, as a
-    share of the best size. ``rejected`` marks texts without a language, and texts encoded in
-    at least ``min_bytes`` whose margin is under ``min_margin``: they fit two languages
-    equally. Texts with less content hold too little to say so and are not rejected. The whole text
-    is encoded, in blocks, so that the dictionary stays in reach.
+    share of the best size. ``rejected`` marks texts without a language and those that fit
+    two languages equally: the second needs less than one byte more, than ``min_margin`` of
+    the size, or than ``noise`` times its square root, as chance matches add up that way in
+    a language that was not learned. The whole text is encoded, in blocks, so that the
+    dictionary stays in reach. A text under ``short`` bytes is encoded twice over, because
+    the encoder stores small input as it is when little can be saved.
     """
     names = [lang for lang, _, _ in dictionaries]
 
@@ -118,13 +121,16 @@ def identify_language(
                 if not data or not names:
                     rows.append((UNKNOWN, 0.0, 0.0, True))
                     continue
+                if len(data) < short:
+                    data += b" " + data
                 blocks = [data[k : k + block] for k in range(0, len(data), block)]
                 sizes = np.array([sum(len(c.compress(b)) for b in blocks) for c in compressors])
                 best = int(np.argmin(sizes))
                 score = 1 / np.exp2(np.maximum(-8.0 * (sizes - sizes[best]), -1000)).sum()
                 others = np.delete(sizes, best)
                 margin = float(others.min() / sizes[best] - 1) if len(others) else 1.0
-                narrow = bool(sizes[best] >= min_bytes) and margin < min_margin
+                needed = max(1.0, min_margin * sizes[best], noise * sizes[best] ** 0.5)
+                narrow = len(others) > 0 and bool(others.min() - sizes[best] < needed)
                 rows.append((names[best], float(score), margin, narrow))
             yield pd.DataFrame(rows, columns=["lang", "score", "margin", "rejected"])
 

@@ -92,6 +92,18 @@ def test_language_on_held_out_texts(spark):
     assert all(0 <= r["f"]["score"] <= 1 for r in rows) and all(r["f"]["rejected"] == (r["truth"] == "und") for r in rows)
 
 
+def test_short_texts_in_unlearned_languages_are_rejected(spark):
+    draw = random.Random(9)
+    words = lambda letters: ["".join(draw.choices(letters, k=draw.randint(2, 9))) for _ in range(600)]
+    made = {"aa": words("abcdefgh"), "bb": words("ijklmnop"), "greek": words("αβγδεζηθικλμ"), "cyrillic": words("абвгдежзиклм")}
+    text = lambda lang, n: " ".join(draw.choices(made[lang], k=n))
+    known = learn_dictionaries(spark.createDataFrame([(k, text(k, 100)) for k in ("aa", "bb") for _ in range(60)], "lang string, text string"))
+    tests = [(lang, text(lang, n)) for lang in made for n in (4, 12, 60, 400) for _ in range(10)]
+    found = spark.createDataFrame(tests, "truth string, text string").select("truth", identify_language("text", known).alias("f")).collect()
+    assert all(r["f"]["rejected"] for r in found if r["truth"] not in ("aa", "bb"))
+    assert all(r["f"]["lang"] == r["truth"] and not r["f"]["rejected"] for r in found if r["truth"] in ("aa", "bb"))
+
+
 def test_main_text_without_the_frame_of_the_page(spark):
     page = (
         "<html><head><title>T</title><script>var a='</p>';</script></head><body><header>Site</header><nav><li>A</nav>"
