@@ -33,9 +33,19 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-duplicates."""
-    copies = near_duplicates(docs).where("doc_id <> component_id").select("doc_id")
-    return docs.join(stored(copies, "copies"), "doc_id", "left_anti").select(docs.columns)
+    """Keep one row of each group of near-duplicates, that with the smallest id.
+
+    Rows are told apart by a number of their own, as ids may be repeated or null.
+    """
+    rows = stored(docs.withColumn("row", F.monotonically_increasing_id()), "numbered")
+    groups = stored(
+        near_duplicates(rows, "row").select("row", "component_id").join(rows.select("row", "doc_id"), "row"),
+        "groups",
+    )
+    first = F.min_by("row", F.struct(F.col("doc_id").isNull(), "doc_id", "row")).alias("kept")
+    kept = groups.groupBy("component_id").agg(first)
+    copies = groups.join(kept, "component_id").where("row <> kept").select("row")
+    return rows.join(stored(copies, "copies"), "row", "left_anti").select(docs.columns)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -15,6 +15,7 @@ import tokenizers
 import xxhash
 from pyspark.sql import functions as F
 
+from corpus_pipeline import drop_near_duplicates
 from tessera.llm.components import connected_components
 from tessera.llm.forest import similar_vectors
 from tessera.llm.language import identify_language, learn_dictionaries
@@ -279,6 +280,13 @@ def test_fingerprints_and_groups_equal_brute_force(spark):
     assert {k: r["component_id"] for k, r in got.items()} == smallest_reachable(got, pairs)
 
 
+def test_one_row_of_each_group_of_duplicates_stays(spark):
+    rows = [(1, "a b c d"), (1, "a b c d"), (None, "e f g h"), (None, "e f g h"), (3, "i j k l"), (5, "i j k l"), (5, "m n o p")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = sorted((r["text"], r["doc_id"]) for r in drop_near_duplicates(spark, docs, "").collect())
+    assert kept == [("a b c d", 1), ("e f g h", None), ("i j k l", 3), ("m n o p", 5)]
+
+
 @pytest.mark.parametrize("radius", [0, 1, 3, 6])
 def test_bit_planes_find_every_pair(radius):
     rng = np.random.default_rng(radius)
