@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.llm.forest import similar_vectors
 from tessera.llm.language import identify_language, learn_dictionaries
 from tessera.llm.main_text import main_texts
+from tessera.llm.mixture import mix_sources
 from tessera.llm.neighbour_graph import nearest_by_product
 from tessera.llm.packing import pack_documents
 from tessera.llm.personal_data import find_personal_data, spans_text
@@ -118,3 +119,14 @@ def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 embeddings of largest inner product for every twentieth one."""
     vectors = read_table(spark, tables_dir, "embeddings")
     return nearest_by_product(vectors, vectors.where("vec_id % 20 = 0"))
+
+
+def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of every document a mix takes that holds one and a half times the corpus.
+
+    Sources weigh 5, 2 and 1 in turn, in the order of their names, and are used twice at most.
+    """
+    docs = read_table(spark, tables_dir, "documents")
+    turn = (F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())) - 1) % 3 + 1
+    weights = docs.select("source").distinct().withColumn("weight", F.element_at(F.array(*map(F.lit, (5, 2, 1))), turn))
+    return mix_sources(docs, weights, share=1.5, max_epochs=2.0)
