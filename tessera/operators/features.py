@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.text import bucket_index
@@ -92,6 +92,11 @@ def drop_zero_values(df: DataFrame, value_col: str = "value") -> DataFrame:
     return df.where(F.col(value_col) != 0.0)
 
 
+def group_folder(path_col: str = "path", root: str = "corpus/") -> Column:
+    """The folders between ``root`` and the file name."""
+    return F.regexp_extract(F.col(path_col), f"^{root}(.*)/[^/]*$", 1)
+
+
 def group_labels(paths: DataFrame, path_col: str = "path", root: str = "corpus/") -> DataFrame:
     """Label per file from its group folder: 0-based position of the group in sorted order.
 
@@ -99,8 +104,7 @@ def group_labels(paths: DataFrame, path_col: str = "path", root: str = "corpus/"
     distinct groups are few (one per folder), so one ordered window over them
     is small; the labels are joined back by group.
     """
-    group = F.regexp_extract(F.col(path_col), f"^{root}(.*)/[^/]*$", 1)
-    with_group = paths.withColumn("_group", group)
+    with_group = paths.withColumn("_group", group_folder(path_col, root))
     groups = with_group.select("_group").distinct()
     ranked = groups.select(
         "_group", (F.dense_rank().over(Window.orderBy("_group")) - 1).cast("double").alias("label")

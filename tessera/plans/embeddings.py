@@ -7,6 +7,7 @@ count of 0 so every distinct token gets a vector.
 
 from __future__ import annotations
 
+from pyspark.ml.feature import Word2VecModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,16 +20,20 @@ from tessera.plans.text import article_tokens_by_script
 from tessera.session import cut_lineage, read_table
 
 
+# Parts of the corpus that are trained at the same time, at every size.
+TRAINING_PARTITIONS = 16
+
+
 def _english_sentences(spark: SparkSession, tables_dir: str) -> DataFrame:
     lines = read_table(spark, tables_dir, "corpus_lines")
     return lines.select("line_id", english_tokens("value").alias("tokens"))
 
 
-def _train(sentences: DataFrame, vector_size: int, min_count: int = 0, seed: int = 1, num_partitions: int = 1):
+def _train(sentences: DataFrame, vector_size: int, min_count: int = 0, seed: int = 1, num_partitions: int = TRAINING_PARTITIONS):
     """Fit on sentences in id order, so a rerun in one session sees the same input order.
 
     Each of ``num_partitions`` trains by itself and the results are averaged: more are
-    faster and slightly noisier. A large corpus needs one for every 10 million tokens or so.
+    faster and slightly noisier.
     """
     return E.fit_word2vec(
         sentences.orderBy(sentences.columns[0]),
@@ -46,7 +51,7 @@ def word2vec_fit(
     vector_size: int = 100,
     min_count: int = 0,
     seed: int = 1,
-    num_partitions: int = 1,
+    num_partitions: int = TRAINING_PARTITIONS,
     out_dir: str | None = None,
 ) -> DataFrame:
     """Train on the English tokens of every line, save the model, return ``(word, count)``."""
@@ -57,13 +62,13 @@ def word2vec_fit(
     return E.vocabulary_counts(sentences, "tokens", min_count)
 
 
-def word_vectors(spark: SparkSession, tables_dir: str, vector_size: int = 100, num_partitions: int = 1) -> DataFrame:
+def word_vectors(spark: SparkSession, tables_dir: str, vector_size: int = 100, num_partitions: int = TRAINING_PARTITIONS) -> DataFrame:
     """One trained vector per distinct English token: ``(word, vector)``."""
     model = _train(_english_sentences(spark, tables_dir), vector_size, num_partitions=num_partitions)
     return E.model_vectors(model)
 
 
-def document_vectors(spark: SparkSession, tables_dir: str, vector_size: int = 100, num_partitions: int = 1) -> DataFrame:
+def document_vectors(spark: SparkSession, tables_dir: str, vector_size: int = 100, num_partitions: int = TRAINING_PARTITIONS) -> DataFrame:
     """Mean trained vector of each line's English tokens: ``(line_id, vector)``; no tokens gives zeros."""
     sentences = cut_lineage(_english_sentences(spark, tables_dir))
     model = _train(sentences, vector_size, num_partitions=num_partitions)
@@ -91,7 +96,7 @@ def sentence_word2vec_synonyms(
     q: str | None = None,
     k: int = 10,
     vector_size: int = 20,
-    num_partitions: int = 1,
+    num_partitions: int = TRAINING_PARTITIONS,
     out_dir: str | None = None,
 ) -> DataFrame:
     """Simple tokens of non-empty lines, 20-dimensional vectors, the ``k`` words nearest ``q``.
@@ -122,7 +127,7 @@ def line_corpus_word2vec(
     tables_dir: str,
     q: str | None = None,
     vector_size: int = 100,
-    num_partitions: int = 1,
+    num_partitions: int = TRAINING_PARTITIONS,
     out_dir: str | None = None,
 ) -> DataFrame:
     """Segmented non-empty Chinese lines to 100-dimensional vectors and one mean vector per line.
@@ -150,7 +155,7 @@ def line_corpus_word2vec(
 
 
 def article_vectors(
-    spark: SparkSession, tables_dir: str, vector_size: int = 100, num_partitions: int = 1
+    spark: SparkSession, tables_dir: str, vector_size: int = 100, num_partitions: int = TRAINING_PARTITIONS
 ) -> DataFrame:
     """One vector per article: LF deleted, Chinese preset, trained vectors averaged: ``(path, vector)``."""
     lexicon = read_table(spark, tables_dir, "lexicon")
@@ -160,6 +165,26 @@ def article_vectors(
     return E.document_vectors(tokens, ["path"], "tokens", vectors, vector_size)
 
 
+def article_vectors_from_saved_model(
+    spark: SparkSession, tables_dir: str, model: str | None = None, out_dir: str | None = None
+) -> DataFrame:
+    """Mean vector of each article's English tokens, from the word model saved at ``model``.
+
+    Without a path, a model is first trained on the corpus lines and saved to ``<out>/model``.
+    Articles never train it. Returns ``(path, tokens, known, vector)``: ``known`` counts the
+    tokens that the model has a vector for; the others weigh as zeros.
+    """
+    if model is None:
+        out = output_dir(spark, out_dir, "word2vec")
+        word2vec_fit(spark, tables_dir, out_dir=out)
+        model = f"{out}/model"
+    saved = Word2VecModel.load(model)
+    articles = read_table(spark, tables_dir, "articles").select("path", english_tokens("content").alias("tokens"))
+    return E.document_vectors(
+        articles, ["path"], "tokens", E.model_vectors(saved), saved.getVectorSize(), counts_too=True
+    )
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB), used by the tests: the fitted vocabulary and counts.
 # ---------------------------------------------------------------------------

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.text import english_tokens
 from tessera.operators import features as FX
 from tessera.operators import segment as S
+from tessera.operators.classify import classify, fit_classifier
 from tessera.plans.outputs import output_dir, write_parquet
-from tessera.plans.text import SEGMENT_COMPLEX_SQL
+from tessera.plans.text import SEGMENT_COMPLEX_SQL, tokens_without_stopwords
 from tessera.session import read_table
 from tessera.sources.files import doc_ids_from_paths
 
@@ -155,6 +157,22 @@ def doc_id_from_path(spark: SparkSession, tables_dir: str, out_dir: str | None =
     return accepted.select("path", "doc_id")
 
 
+def classify_lines_by_group(
+    spark: SparkSession, tables_dir: str, n: int = NUM_FEATURES, out_dir: str | None = None
+) -> DataFrame:
+    """Assign every corpus line to the group folder whose articles use its words most.
+
+    The classifier learns from all articles and is saved to ``<out>/model``, a pipeline that
+    ``PipelineModel.load`` reads. Returns ``(line_id, group, score)``.
+    """
+    articles = read_table(spark, tables_dir, "articles")
+    tokens = tokens_without_stopwords(spark, tables_dir, articles, "path", "content")
+    out = output_dir(spark, out_dir, "group-classifier")
+    fit_classifier(tokens.withColumn("group", FX.group_folder()), "tokens", "group", n).write().save(f"{out}/model")
+    lines = tokens_without_stopwords(spark, tables_dir, read_table(spark, tables_dir, "corpus_lines"), "line_id", "value")
+    return classify(lines, "tokens", PipelineModel.load(f"{out}/model")).select("line_id", "group", "score")
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB), used by the tests.
 # ---------------------------------------------------------------------------

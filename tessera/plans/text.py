@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from tessera.functions import text as T
 from tessera.operators import segment as S
+from tessera.operators.search import term_positions, write_index
+from tessera.plans.outputs import output_dir
 from tessera.session import cut_lineage, read_table
 
 # Example blanking patterns: HTML tags, then braces and brackets.
@@ -199,7 +201,8 @@ def segment_smart_by_user_lexicon(spark: SparkSession, tables_dir: str) -> DataF
     )
 
 
-def _tokens_without_stopwords(spark: SparkSession, tables_dir: str, df: DataFrame, id_col: str, text_col: str) -> DataFrame:
+def tokens_without_stopwords(spark: SparkSession, tables_dir: str, df: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """Words of the extended lexicon and Latin tokens of each text, without the stop list: ``(id_col, tokens)``."""
     tokens = S.mixed_tokens(df, extend_lexicon(spark, tables_dir), id_col, text_col, "smart")
     return S.remove_stopwords(tokens, "tokens", read_table(spark, tables_dir, "stop_words"))
 
@@ -207,7 +210,17 @@ def _tokens_without_stopwords(spark: SparkSession, tables_dir: str, df: DataFram
 def segment_without_stopwords(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Chinese words and Latin tokens of every note, in order, without the stop list."""
     notes = read_table(spark, tables_dir, "field_notes")
-    return _tokens_without_stopwords(spark, tables_dir, notes, "note_id", "value")
+    return tokens_without_stopwords(spark, tables_dir, notes, "note_id", "value")
+
+
+def notes_search_index(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Where every term of the specialist notes stands: ``(term, note_id, positions, notes)``.
+
+    The index is written to ``<out>/index``, where ``operators.search.look_up`` finds a term.
+    """
+    index = term_positions(segment_without_stopwords(spark, tables_dir), "note_id", "tokens", "notes")
+    path = write_index(index, f"{output_dir(spark, out_dir, 'notes-index')}/index")
+    return spark.read.parquet(path).select(index.columns)
 
 
 def article_keywords(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
@@ -217,7 +230,7 @@ def article_keywords(spark: SparkSession, tables_dir: str, k: int = 10) -> DataF
     """
     docs = articles(spark, tables_dir)
     counts = cut_lineage(
-        _tokens_without_stopwords(spark, tables_dir, docs, "path", "content")
+        tokens_without_stopwords(spark, tables_dir, docs, "path", "content")
         .select("path", F.explode("tokens").alias("term"))
         .groupBy("path", "term")
         .agg(F.count("*").alias("tf"))
