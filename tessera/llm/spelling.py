@@ -77,22 +77,41 @@ def one_edit_apart(a: str, b: str) -> bool:
     return a[at + (len(a) == len(b)) :] == b[at + 1 :]
 
 
-def _letter_bits(word: str) -> int:
-    """A set of the word's letters; one edit changes two bits at most."""
-    bits = 0
-    for letter in word:
-        bits |= 1 << (ord(letter) & 63)
-    return bits
+class WordPairs:
+    """Checks many pairs of Latin ``words`` at once by the letters they share at both ends."""
+
+    def __init__(self, words: np.ndarray):
+        self.words = words
+        self.size = np.array([len(w) for w in words])
+        self.start = self._packed([w[:8] for w in words])
+        self.end = self._packed([w[:-9:-1] for w in words])
+
+    def _packed(self, parts: list[str]) -> np.ndarray:
+        """Eight letters in the eight bytes of one integer, the first in the lowest."""
+        return np.array(parts, dtype="U8").view("<u4").astype("u1").view("<u8")
+
+    def one_edit_apart(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """The pairs of places that one edit separates, of pairs of different words given.
+
+        The second word is as long as the first or one letter longer.
+        """
+        shared = []
+        for letters in (self.start, self.end):
+            differ = letters[a] ^ letters[b]
+            # The zero bits below the lowest one that differs, in whole bytes.
+            shared.append(np.bitwise_count((differ & -differ) - np.uint64(1)) >> 3)
+        near = shared[0] + shared[1] + 1 >= self.size[b]
+        # Where all eight letters agree, more may follow.
+        for k in np.flatnonzero((shared[0] == 8) | (shared[1] == 8)):
+            near[k] = one_edit_apart(self.words[a[k]], self.words[b[k]])
+        return np.stack([a[near], b[near]])
 
 
 def _listing(frequent: dict[str, int], longest: int) -> Callable:
     def rows(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            found = frame.assign(
-                gram=[list(rarest_grams(w, frequent, longest)) for w in frame["word"]],
-                letters=np.array([_letter_bits(w) for w in frame["word"]], dtype="<u8").astype("<i8"),
-            )
-            yield found.explode("gram")[["gram", "id", "word", "n", "letters"]]
+            grams = [list(rarest_grams(w, frequent, longest)) for w in frame["word"]]
+            yield frame.assign(gram=grams).explode("gram")[["gram", "id", "word", "n"]]
 
     return rows
 
@@ -100,20 +119,18 @@ def _listing(frequent: dict[str, int], longest: int) -> Callable:
 def _near_in_lists(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Verified pairs of each list: every row is held against those after it, one step at a time."""
     for frame, ends in whole_tasks(frames):
-        letters = frame["letters"].to_numpy()
-        word, ids, n = (frame[c].to_numpy() for c in ("word", "id", "n"))
-        size = frame["word"].str.len().to_numpy()
-        part, alone = frame["part"].to_numpy(), frame["alone"].to_numpy()
+        frame = frame.iloc[np.lexsort((frame["word"].str.len(), frame["task"]))]
+        ids, n, part, alone = (frame[c].to_numpy() for c in ("id", "n", "part", "alone"))
+        words = WordPairs(frame["word"].to_numpy())
         first, step = np.arange(len(frame)), 1
         while len(first := first[first + step < ends[first]]):
-            a = first[np.bitwise_count(letters[first] ^ letters[first + step]) <= 2]
-            b = a + step
-            close = (np.abs(size[a] - size[b]) <= 1) & (alone[a] | (part[a] != part[b]))
-            near = np.array([one_edit_apart(word[i], word[j]) for i, j in zip(a[close], b[close], strict=True)], dtype=bool)
-            if near.any():
-                a, b = a[close][near], b[close][near]
-                a, b = np.where(ids[a] < ids[b], a, b), np.where(ids[a] < ids[b], b, a)
-                yield pd.DataFrame({"a": ids[a], "b": ids[b], "n_a": n[a], "n_b": n[b]})
+            # Lists go by length, so a row is done once the words are too long for it.
+            first = first[words.size[first + step] - words.size[first] <= 1]
+            met = first[alone[first] | (part[first] != part[first + step])]
+            a, b = words.one_edit_apart(met, met + step)
+            if len(a):
+                low, high = np.where(ids[a] < ids[b], [a, b], [b, a])
+                yield pd.DataFrame({"a": ids[low], "b": ids[high], "n_a": n[low], "n_b": n[high]})
             step += 1
 
 
@@ -125,7 +142,7 @@ def near_words(words: DataFrame, min_length: int, list_rows: int = 8192) -> Data
     """
     longest = min(LONGEST_GRAM, min_length)
     listed = words.mapInPandas(
-        _listing(frequent_grams(words, longest), longest), "gram string, id long, word string, n long, letters long"
+        _listing(frequent_grams(words, longest), longest), "gram string, id long, word string, n long"
     )
     return (
         pair_tasks(stored(listed, "gram-lists"), "gram", "id", list_rows)
