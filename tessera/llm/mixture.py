@@ -17,7 +17,7 @@ from tessera.session import broadcast_if_small
 
 # The seeded order is cut into this many parts a source; only the part in which the
 # target is met has to be sorted.
-ORDER_PARTS = 1 << 16
+ORDER_PARTS = 1 << 12
 
 
 def word_count(text: Column) -> Column:
