@@ -70,7 +70,8 @@ def base_spans(text: Column) -> Column:
     """The accepted matches of every kind, by start and then by the order of ``KINDS``."""
 
     def of(rank: int, kind: str) -> Column:
-        present = text.contains("@") if kind == "email" else text.rlike("[0-9]{2}|[0-9][^0-9][0-9]")
+        sign = {"email": "@", "phone": "+"}.get(kind)
+        present = text.contains(sign) if sign else text.rlike("[0-9]{2}|[0-9][^0-9][0-9]")
         accepted = F.filter(_matches(text, PATTERNS[kind]), lambda m: _accepted(kind, m["found"]))
         spans = F.transform(
             accepted,
