@@ -1,10 +1,7 @@
-"""Dictionary segmentation of Chinese text as joins against a lexicon table.
+"""Dictionary segmentation of Chinese text against a lexicon table.
 
-Text is cut into maximal runs of U+4E00-U+9FA5 characters. Every substring
-of 1-7 characters of a run is looked up in the lexicon with an equi-join;
-the matches are gathered back per run (the input is hash-partitioned by its
-id once, so the explode, the lexicon join and every later per-line grouping
-run without another shuffle), and each run is cut with array functions:
+Text is cut into maximal runs of U+4E00-U+9FA5 characters, and each run in place, without
+moving the text:
 
 * ``smart``:   longest lexicon word at the current position, else one character;
 * ``complex``: the three-word chunk rules (greatest total length, greatest mean
@@ -13,26 +10,35 @@ run without another shuffle), and each run is cut with array functions:
 * ``fine``:    every lexicon occurrence, overlaps included, plus each character
   that no occurrence covers.
 
-The lexicon is a caller table ``(word, freq, ...)``; when it repeats a word
-the largest ``freq`` is used.
+The lexicon is a caller table ``(word, freq, ...)``; when it repeats a word the largest
+``freq`` is used. Its words go to every task as a prefix tree. A lexicon above
+``LEXICON_TREE_WORDS`` words is joined to the texts first, so that each text comes with
+the words it may hold.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tessera.functions.cutting import WordCutter
 from tessera.functions.text import (
     HAN_CLASS,
     NUMERAL_WORD,
     chinese_numeral_digits,
     empty_string_array,
+    han_only,
     punctuated_tokens,
 )
-from tessera.session import broadcast_if_small, spread_by
+from tessera.session import broadcast_if_small, materialize
 
 MAX_WORD_LENGTH = 7
+LEXICON_TREE_WORDS = 500_000
 MODES = ("smart", "complex", "fine")
+_CUTS = "starts array<array<int>>, words array<array<string>>"
 
 
 def lexicon_words(lexicon: DataFrame, max_length: int = MAX_WORD_LENGTH) -> DataFrame:
@@ -45,222 +51,58 @@ def lexicon_words(lexicon: DataFrame, max_length: int = MAX_WORD_LENGTH) -> Data
     )
 
 
-def han_runs(lines: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """Maximal Han runs with their character offset: ``(id, run_idx, run_start, run)``."""
-    text = F.coalesce(F.col(text_col), F.lit(""))
-    runs = F.regexp_extract_all(text, F.lit(f"{HAN_CLASS}+"), 0)
-    gaps = F.split(text, f"{HAN_CLASS}+", -1)
-    pairs = F.arrays_zip(F.slice(gaps, 1, F.size(runs)).alias("gap"), runs.alias("run"))
-    # Running offset: every run starts after all earlier gaps and runs.
-    starts = F.aggregate(
-        pairs,
-        F.struct(F.lit(0).alias("at"), F.array().cast("array<int>").alias("starts")),
-        lambda acc, p: F.struct(
-            (acc["at"] + F.length(p["gap"]) + F.length(p["run"])).alias("at"),
-            F.array_append(acc["starts"], acc["at"] + F.length(p["gap"])).alias("starts"),
-        ),
-    )["starts"]
-    return (
-        lines.select(F.col(id_col).alias("id"), F.arrays_zip(runs.alias("run"), starts.alias("start")).alias("_r"))
-        .select("id", F.posexplode("_r").alias("run_idx", "_x"))
-        .select("id", "run_idx", F.col("_x.start").alias("run_start"), F.col("_x.run").alias("run"))
-    )
-
-
-def _run_entries(runs: DataFrame, words: DataFrame) -> DataFrame:
-    """Per run, one entry per character position: lexicon word lengths starting there
-    and the log frequency of the single character (0 when it is not a word).
-
-    Output ``(id, run_idx, run_start, run, entries)`` with ``entries[i]`` the
-    struct of position ``i``.
-    """
-    # Rows carry at most one word's length of text, never the run, so that the work
-    # grows with the length of a run and not with its square.
-    chars = F.split("run", "")
+def _words_in_text(lines: DataFrame, words: DataFrame, text_col: str) -> DataFrame:
+    """``lines`` with ``_known``, the lexicon words that each text may hold, found with a join."""
+    lines = materialize(lines.withColumn("_row", F.monotonically_increasing_id()), "lines-to-cut")
+    chars = F.split(han_only(text_col), "")
     tails = F.transform(
-        F.sequence(F.lit(1), F.size(chars)),
-        lambda i: F.array_join(F.slice(chars, i, MAX_WORD_LENGTH), ""),
-    )
-    cands = (
-        runs.select("id", "run_idx", "run_start", tails.alias("tails"))
-        .select("id", "run_idx", "run_start", F.posexplode("tails").alias("i", "tail"))
-        .select(
-            "id", "run_idx", "run_start", "i", "tail",
-            F.explode(F.sequence(F.lit(1), F.length("tail"))).alias("len"),
-        )
-        .withColumn("word", F.left("tail", "len"))
-        .drop("tail")
-    )
-    lookup = broadcast_if_small(words.select("word", F.col("freq").alias("_freq")))
-    matched = cands.join(lookup, "word", "left")
-    per_pos = matched.groupBy("id", "run_idx", "i").agg(
-        F.first("run_start").alias("run_start"),
-        F.max(F.when(F.col("len") == 1, F.col("word"))).alias("char"),
-        F.sort_array(F.collect_list(F.when(F.col("_freq").isNotNull(), F.col("len")))).alias("lens"),
-        F.coalesce(
-            F.max(F.when((F.col("len") == 1) & (F.col("_freq") > 0), F.ln("_freq"))), F.lit(0.0)
-        ).alias("lnf"),
+        F.sequence(F.lit(1), F.size(chars)), lambda i: F.array_join(F.slice(chars, i, MAX_WORD_LENGTH), "")
     )
-    return per_pos.groupBy("id", "run_idx").agg(
-        F.first("run_start").alias("run_start"),
-        F.array_join(
-            F.transform(F.sort_array(F.collect_list(F.struct("i", "char"))), lambda e: e["char"]), ""
-        ).alias("run"),
-        F.transform(
-            F.sort_array(F.collect_list(F.struct("i", "lens", "lnf"))),
-            lambda e: F.struct(
-                e["lens"].alias("lens"),
-                F.array_sort(F.array_union(F.array(F.lit(1)), e["lens"])).alias("w"),
-                e["lnf"].alias("lnf"),
-            ),
-        ).alias("entries"),
+    parts = lines.select("_row", F.explode(F.array_distinct(tails)).alias("tail")).select(
+        "_row", F.explode(F.transform(F.sequence(F.lit(1), F.length("tail")), lambda n: F.left("tail", n))).alias("word")
     )
+    known = parts.distinct().join(words, "word").groupBy("_row").agg(F.collect_list(F.struct("word", "freq")).alias("_known"))
+    return lines.join(known, "_row", "left").drop("_row")
 
 
-def _at(entries: Column, i: Column) -> Column:
-    return F.element_at(entries, i + 1)
-
-
-def _word_lengths(entries: Column, i: Column) -> Column:
-    """Lengths of words starting at ``i``: lexicon matches plus the single character."""
-    return _at(entries, i)["w"]
-
-
-def _longest(entries: Column, i: Column) -> Column:
-    return F.coalesce(F.array_max(_at(entries, i)["lens"]), F.lit(1))
-
-
-def _best_chunk_first(entries: Column, n: Column, i: Column) -> Column:
-    """Length of the first word of the best chunk of up to three words at ``i``."""
-
-    def lnf_if_single(pos: Column, length: Column) -> Column:
-        return F.when(length == 1, _at(entries, pos)["lnf"]).otherwise(F.lit(0.0))
-
-    def key(l1: Column, l2: Column | None, l3: Column | None) -> Column:
-        lens = [x for x in (l1, l2, l3) if x is not None]
-        total = sum(lens[1:], lens[0])
-        sumsq = sum((x * x for x in lens[1:]), lens[0] * lens[0])
-        lnf = lnf_if_single(i, l1)
-        if l2 is not None:
-            lnf = lnf + lnf_if_single(i + l1, l2)
-        if l3 is not None:
-            lnf = lnf + lnf_if_single(i + l1 + l2, l3)
-        return F.struct(
-            total.alias("total"),
-            F.lit(-len(lens)).alias("neg_words"),
-            (-sumsq).alias("neg_sumsq"),
-            lnf.alias("lnf"),
-            l1.alias("first"),
-        )
-
-    def second(l1: Column) -> Column:
-        j = i + l1
-        return F.when(j >= n, F.array(key(l1, None, None))).otherwise(
-            F.flatten(
-                F.transform(
-                    _word_lengths(entries, j),
-                    lambda l2: F.when(j + l2 >= n, F.array(key(l1, l2, None))).otherwise(
-                        F.transform(_word_lengths(entries, j + l2), lambda l3: key(l1, l2, l3))
-                    ),
-                )
-            )
-        )
-
-    chunks = F.flatten(F.transform(_word_lengths(entries, i), second))
-    return F.array_max(chunks)["first"]
-
-
-def _walk(entries: Column, n: Column, choose) -> Column:
-    """Cut a run left to right: ``array<struct<i, l>>`` of word starts and lengths."""
-    empty = F.array().cast("array<struct<i:int,l:int>>")
-
-    def step(acc: Column, i: Column) -> Column:
-        last = F.try_element_at(acc, F.lit(-1))
-        nxt = F.when(F.size(acc) == 0, F.lit(0)).otherwise(last["i"] + last["l"])
-        return F.when(
-            i == nxt,
-            F.array_append(acc, F.struct(i.alias("i"), choose(entries, n, i).cast("int").alias("l"))),
-        ).otherwise(acc)
-
-    return F.aggregate(F.sequence(F.lit(0), n - 1), empty, step)
+def cut_lines(lines: DataFrame, lexicon: DataFrame, mode: str, text_col: str) -> DataFrame:
+    """``lines`` with ``_cuts``: per Han run of the text, the ``starts`` of its words and the ``words``."""
+    if mode not in MODES:
+        raise ValueError(f"mode must be one of {MODES}, got {mode!r}")
+    words = lexicon_words(lexicon)
+    listed = words.limit(LEXICON_TREE_WORDS + 1).collect()
+    if len(listed) > LEXICON_TREE_WORDS:
 
+        def cut_with(texts: pd.Series, known: pd.Series) -> pd.DataFrame:
+            cutters = (WordCutter((w["word"], w["freq"]) for w in (ws if ws is not None else ())) for ws in known)
+            return pd.DataFrame([c.cut_text(t, mode) for c, t in zip(cutters, texts, strict=True)], columns=["starts", "words"])
 
-def _fine(entries: Column, n: Column) -> Column:
-    """Every lexicon occurrence plus uncovered characters, by start then length."""
+        cuts = F.pandas_udf(cut_with, _CUTS)(text_col, "_known")
+        return _words_in_text(lines, words, text_col).withColumn("_cuts", cuts).drop("_known")
+    pairs = [(r["word"], r["freq"]) for r in listed]
 
-    def covered(q: Column) -> Column:
-        back = F.sequence(F.greatest(F.lit(0), q - (MAX_WORD_LENGTH - 1)), q)
-        return F.exists(back, lambda s: F.exists(_at(entries, s)["lens"], lambda ln: s + ln > q))
+    def cut(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        cutter = WordCutter(pairs)
+        for texts in batches:
+            yield pd.DataFrame([cutter.cut_text(t, mode) for t in texts], columns=["starts", "words"])
 
-    def at(i: Column) -> Column:
-        found = F.transform(_at(entries, i)["lens"], lambda ln: F.struct(i.alias("i"), ln.alias("l")))
-        return F.when(covered(i), found).otherwise(F.array(F.struct(i.alias("i"), F.lit(1).alias("l"))))
+    return lines.withColumn("_cuts", F.pandas_udf(cut, _CUTS)(text_col))
 
-    return F.flatten(F.transform(F.sequence(F.lit(0), n - 1), at))
 
+def segment_words(lines: DataFrame, lexicon: DataFrame, mode: str = "complex", id_col: str = "line_id", text_col: str = "value") -> DataFrame:
+    """One row per word: ``(id_col, pos, start, word)``, ``pos`` 0-based across the line.
 
-def _cuts(mode: str) -> callable:
-    if mode == "smart":
-        return lambda e, n: _walk(e, n, lambda e2, n2, i: _longest(e2, i))
-    if mode == "complex":
-        return lambda e, n: _walk(e, n, _best_chunk_first)
-    if mode == "fine":
-        return _fine
-    raise ValueError(f"mode must be one of {MODES}, got {mode!r}")
-
-
-def segment_runs(lines: DataFrame, lexicon: DataFrame, mode: str = "complex", id_col: str = "line_id", text_col: str = "value") -> DataFrame:
-    """Words of every Han run: ``(id, run_idx, k, start, word)``.
-
-    ``k`` orders the words within the run, ``start`` is the character offset in the text.
+    ``start`` is the word's character offset in the text.
     """
-    cuts = _cuts(mode)
-    parted = spread_by(lines.select(F.col(id_col), F.col(text_col)), id_col)
-    runs = han_runs(parted, id_col, text_col)
-    entries = _run_entries(runs, lexicon_words(lexicon))
-    cut = entries.select(
-        "id",
-        "run_idx",
-        "run_start",
-        "run",
-        cuts(F.col("entries"), F.size("entries")).alias("_cuts"),
-    )
-    return cut.select(
-        "id", "run_idx", "run_start", "run", F.posexplode("_cuts").alias("k", "_c")
-    ).select(
-        "id",
-        "run_idx",
-        "k",
-        (F.col("run_start") + F.col("_c.i")).alias("start"),
-        F.substring("run", F.col("_c.i") + 1, F.col("_c.l")).alias("word"),
-    )
-
-
-def segment_words(lines: DataFrame, lexicon: DataFrame, mode: str = "complex", id_col: str = "line_id", text_col: str = "value") -> DataFrame:
-    """One row per word: ``(id_col, pos, start, word)``, ``pos`` 0-based across the line."""
-    words = segment_runs(lines, lexicon, mode, id_col, text_col)
-    per_line = words.groupBy("id").agg(
-        F.array_sort(F.collect_list(F.struct("run_idx", "k", "start", "word"))).alias("_w")
-    )
-    return per_line.select("id", F.posexplode("_w").alias("pos", "_x")).select(
-        F.col("id").alias(id_col),
-        F.col("pos").cast("int").alias("pos"),
-        F.col("_x.start").cast("int").alias("start"),
-        F.col("_x.word").alias("word"),
-    )
+    cut = cut_lines(lines.select(id_col, text_col), lexicon, mode, text_col)
+    found = F.arrays_zip(F.flatten("_cuts.starts").alias("start"), F.flatten("_cuts.words").alias("word"))
+    return cut.select(id_col, F.posexplode(found).alias("pos", "_x")).select(id_col, "pos", "_x.start", "_x.word")
 
 
 def segment_tokens(lines: DataFrame, lexicon: DataFrame, mode: str = "complex", id_col: str = "line_id", text_col: str = "value") -> DataFrame:
     """Words per line as an array, every input line kept (``[]`` without Han text)."""
-    words = segment_runs(lines, lexicon, mode, id_col, text_col)
-    per_line = words.groupBy("id").agg(
-        F.array_sort(F.collect_list(F.struct("run_idx", "k", "word"))).alias("_w")
-    )
-    ids = spread_by(lines.select(F.col(id_col).alias("id")), "id")
-    return ids.join(per_line, "id", "left").select(
-        F.col("id").alias(id_col),
-        F.coalesce(F.transform("_w", lambda x: x["word"]), empty_string_array()).alias("tokens"),
-    )
+    cut = cut_lines(lines.select(id_col, text_col), lexicon, mode, text_col)
+    return cut.select(id_col, F.flatten("_cuts.words").alias("tokens"))
 
 
 def mixed_tokens(
@@ -275,19 +117,11 @@ def mixed_tokens(
     Latin tokens keep inner ``@#%.&+`` (see ``punctuated_tokens``). Output
     ``(id_col, tokens)`` with every input line kept.
     """
-    parted = spread_by(lines.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text")), "id")
-    gaps = parted.select(
-        "id", F.posexplode(F.split("text", f"{HAN_CLASS}+", -1)).alias("j", "gap")
-    ).select("id", (F.col("j") * 2).alias("seg"), F.posexplode(punctuated_tokens("gap")).alias("k", "tok"))
-    han = segment_runs(parted, lexicon, mode, "id", "text").select(
-        "id", (F.col("run_idx") * 2 + 1).alias("seg"), "k", F.col("word").alias("tok")
-    )
-    both = gaps.unionByName(han)
-    per_line = both.groupBy("id").agg(F.array_sort(F.collect_list(F.struct("seg", "k", "tok"))).alias("_t"))
-    return parted.select("id").join(per_line, "id", "left").select(
-        F.col("id").alias(id_col),
-        F.coalesce(F.transform("_t", lambda x: x["tok"]), empty_string_array()).alias("tokens"),
-    )
+    cut = cut_lines(lines.select(id_col, text_col), lexicon, mode, text_col)
+    between = F.transform(F.split(F.coalesce(text_col, F.lit("")), f"{HAN_CLASS}+", -1), punctuated_tokens)
+    # There is one more stretch of other text than there are runs.
+    tokens = F.zip_with(between, "_cuts.words", lambda other, run: F.concat(other, F.coalesce(run, empty_string_array())))
+    return cut.select(id_col, F.flatten(tokens).alias("tokens"))
 
 
 # ---------------------------------------------------------------------------

@@ -11,8 +11,6 @@ PAIRING_NODES = ("CartesianProduct", "BroadcastNestedLoopJoin")
 NATIVE_JOBS = [
     ("apriori_rules", baskets.apriori_rules),
     ("encode_baskets", baskets.encode_baskets),
-    ("segment_complex", text.segment_complex),
-    ("tokenize_with_patterns", text.tokenize_with_patterns),
     ("remove_stopwords", text.remove_stopwords),
     ("token_counts", text.token_counts),
     ("tfidf_from_tokens", features.tfidf_from_tokens),
@@ -35,11 +33,10 @@ def test_native_plans(spark, sf0001, name, job):
         assert node not in plan, f"{name}: {node} in plan"
 
 
-def test_segmentation_shuffles_text_once(spark, sf0001):
-    plan = executed_plan(text.segment_complex(spark, sf0001))
-    exchanges = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
-    # One exchange spreads the text by line id; the other dedupes the lexicon.
-    assert len(exchanges) == 2, plan
+@pytest.mark.parametrize("job", [text.segment_complex, text.tokenize_with_patterns, text.tokenize_chinese])
+def test_segmentation_never_moves_text_by_key(spark, sf0001, job):
+    plan = executed_plan(job(spark, sf0001))
+    assert "hashpartitioning" not in plan and "Join" not in plan, plan
 
 
 def test_results_do_not_depend_on_partitioning(spark, sf0001):

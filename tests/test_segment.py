@@ -1,8 +1,11 @@
 """Lexicon segmentation against a plain-Python brute force, plus worked examples."""
 
+import time
+
 import pytest
 from pyspark.sql import functions as F
 
+from tessera.functions.cutting import WordCutter
 from tessera.operators import segment as S
 
 from brute import HAN_RUN, brute_segment
@@ -35,6 +38,28 @@ def test_segment_matches_brute_force(spark, sample, mode):
     assert checked > 1000
 
 
+@pytest.mark.parametrize("mode", ["smart", "complex", "fine"])
+def test_lexicons_of_any_size_cut_alike(spark, sample, mode, monkeypatch):
+    lines, lexicon, _, _ = sample
+    lines = lines.union(lines.limit(3)).where("line_id % 7 = 0")
+    small = sorted(map(str, S.segment_words(lines, lexicon, mode).collect()))
+    monkeypatch.setattr(S, "LEXICON_TREE_WORDS", 1000)
+    assert sorted(map(str, S.segment_words(lines, lexicon, mode).collect())) == small
+
+
+def test_time_grows_with_the_length_of_a_run():
+    cutter = WordCutter([("研究", 5), ("研究生", 3), ("生命", 4), ("生", 9), ("起源", None)])
+
+    def seconds(times, mode):
+        start = time.perf_counter()
+        cutter.cut_text("研究生命起源" * times, mode)
+        return time.perf_counter() - start
+
+    for mode in S.MODES:
+        short, long = (min(seconds(n, mode) for _ in range(5)) for n in (2_000, 16_000))
+        assert long < 8 * short * 2.5
+
+
 def test_runs_concatenate_back(spark, sample):
     lines, lexicon, _, texts = sample
     for mode in ("smart", "complex"):
