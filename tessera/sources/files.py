@@ -7,9 +7,11 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tessera.session import broadcast_if_small
+
 
 def _normal_uri(uri: str) -> str:
     """``scheme:///path`` and ``scheme:/path`` name the same file; use the short form."""
@@ -76,19 +78,22 @@ def read_text_lines(spark: SparkSession, root: str) -> DataFrame:
     """One row per line of every file under ``root``: ``(file, line_no, value)``.
 
     Lines end at LF or CR LF (the CR is dropped); every other character is
-    kept and empty lines give empty strings. Line numbers are exact because
-    each file is read whole and numbered in one task.
+    kept and empty lines give empty strings. A large file is read in several
+    tasks. Its lines are counted per block first, so that each block knows the
+    number of its first line.
     """
-    root_uri = _qualified(spark, root)
-    files = _whole_text(spark, root)
-    body = F.regexp_replace("text", "\r?\n?\\z", "")
-    lines = F.split(body, "\r?\n", -1)
-    return files.select(
-        _relative(F.col("_uri"), root_uri).alias("file"), F.posexplode(lines).alias("_i", "_v")
-    ).select(
-        "file",
-        (F.col("_i") + 1).cast("int").alias("line_no"),
-        F.col("_v").alias("value"),
+    lines = spark.read.text(root, lineSep="\n", recursiveFileLookup=True).select(
+        F.col("_metadata.file_path").alias("_uri"), F.col("_metadata.file_block_start").alias("_block"),
+        # Rising within a block, as its lines are read in order.
+        F.monotonically_increasing_id().alias("_at"), "value",
+    )
+    blocks = lines.groupBy("_uri", "_block").agg(F.min("_at").alias("_first"), F.count("*").alias("_lines"))
+    earlier = F.sum("_lines").over(Window.partitionBy("_uri").orderBy("_block")) - F.col("_lines")
+    shift = blocks.select("_uri", "_block", (earlier - F.col("_first") + 1).alias("_shift"))
+    return lines.join(broadcast_if_small(shift), ["_uri", "_block"]).select(
+        _relative(F.col("_uri"), _qualified(spark, root)).alias("file"),
+        (F.col("_at") + F.col("_shift")).cast("int").alias("line_no"),
+        F.regexp_replace("value", "\r\\z", "").alias("value"),
     )
 
 

@@ -73,6 +73,49 @@ def test_upsert_is_order_free_and_idempotent(spark, tmp_path):
         assert_same_rows([tuple(r) for r in table.select("user_id", "item_id", "rating", "ts", "n_ratings").collect()], want)
 
 
+def test_a_merge_rewrites_only_the_parts_it_touches(spark, tmp_path):
+    table, schema = str(tmp_path / "t"), "user_id long, item_id long, rating int, ts timestamp"
+    first = [(u, i, 3, dt.datetime(2020, 1, 1)) for u in range(40) for i in range(10)]
+    R.upsert(spark, table, spark.createDataFrame(first, schema), "a")
+    before = R.part_folders(spark, table)
+    one = spark.createDataFrame([(7, 7, 5, dt.datetime(2021, 1, 1))], schema)
+    merged = R.upsert(spark, table, one, "b")
+    after = R.part_folders(spark, table)
+    assert len(before) > 50 and sum(before[k] != after[k] for k in before) == 1
+    assert merged.count() == 400 and merged.where("user_id = 7 and item_id = 7").first()["rating"] == 5
+    assert R.upsert(spark, table, one.limit(0), "c").count() == 400
+
+
+def test_seconds_far_ahead_are_valid(spark):
+    raw = spark.createDataFrame([("1", "1", "5", "253402300800"), ("2", "1", "5", "9" * 15), ("3", "1", "5", "9" * 30)], RAW)
+    valid, quarantine = validate_ratings(raw)
+    assert [tuple(r) for r in valid.select("user_id", F.unix_timestamp("ts")).collect()] == [(1, 253402300800)]
+    assert quarantine.count() == 2
+
+
+def test_lines_of_a_file_read_in_many_blocks(spark, tmp_path):
+    texts = {
+        "big": "".join(f"line {k}{'x' * (k % 50)}\n" for k in range(3000)),
+        "sub/wide": "\n\na\r\n" + "y" * 5000 + "\n" + "\r\n" * 300 + "end",
+    }
+    (tmp_path / "sub").mkdir()
+    for name, text in texts.items():
+        (tmp_path / name).write_bytes(text.encode())
+    want = {
+        (name, k, line.removesuffix("\r"))
+        for name, text in texts.items() for k, line in enumerate(text.removesuffix("\n").split("\n"), 1)
+    }
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+        lines = read_text_lines(spark, str(tmp_path))
+        rows = [tuple(r) for r in lines.collect()]
+        assert lines.rdd.getNumPartitions() > 20
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+    assert set(rows) == want and len(rows) == len(want)
+
+
 def test_whole_files_and_lines(spark, tmp_path):
     root = tmp_path / "tree"
     (root / "corpus" / "g1").mkdir(parents=True)
