@@ -26,6 +26,8 @@ CANDIDATE = (
 )
 _FOUND = "array<struct<start:int,stop:int,found:string,before:string>>"
 
+_RUN = 64
+
 
 def _matches(text: Column, pattern: str) -> Column:
     """Each match of a pattern with its code-point span and up to 60 characters before it."""
@@ -45,13 +47,23 @@ def _matches(text: Column, pattern: str) -> Column:
         )
         return F.struct(stop.alias("at"), F.concat(state["all"], F.array(match)).alias("all"))
 
-    return F.aggregate(
-        # The text after the last match comes with no match.
-        F.filter(pieces, lambda item: item["found"].isNotNull()),
-        F.struct(F.lit(0).alias("at"), F.array().cast(_FOUND).alias("all")),
-        add,
-        lambda state: state["all"],
+    # Each step of an aggregation copies its array, so long lists are built in short runs.
+    # The text after the last match comes with no match.
+    pieces = F.filter(pieces, lambda item: item["found"].isNotNull())
+    in_runs = lambda all_pieces: F.transform(
+        F.sequence(F.lit(0), F.floor(F.size(all_pieces) / _RUN).cast("int")),
+        lambda k: F.slice(all_pieces, k * _RUN + 1, _RUN),
     )
+    # As a lambda's argument the matches are found once, not once for each run.
+    runs = F.transform(F.array(pieces), in_runs)[0]
+    state = f"struct<at:int,all:{_FOUND}>"
+
+    def add_run(states: Column, run: Column) -> Column:
+        begin = F.struct(F.element_at(states, -1)["at"].alias("at"), F.array().cast(_FOUND).alias("all"))
+        return F.concat(states, F.array(F.aggregate(run, begin.cast(state), add)))
+
+    first = F.array(F.struct(F.lit(0).alias("at"), F.array().cast(_FOUND).alias("all")).cast(state))
+    return F.aggregate(runs, first, add_run, lambda states: F.flatten(F.transform(states, lambda s: s["all"])))
 
 
 def _accepted(kind: str, found: Column) -> Column:
@@ -258,15 +270,14 @@ def redact_texts(docs: DataFrame, text_col: str = "text", **settings: float) ->
     the texts to their spans; the few texts with discovered identifiers are joined in.
     """
     settings = {"min_confidence": 0.8, "min_instances": 5, "rounds": 3} | settings
-    scanned = stored(scan(docs.select(F.lit(None).cast("long").alias("_id"), text_col), "_id", text_col), "scanned-texts")
+    scanned = stored(scan(docs.select(F.lit(None).cast("long").alias("none"), F.col(text_col).alias("text")), "none", "text"), "scanned-texts")
     found = stored(discovered_spans(scanned, confident_patterns(scanned, **settings)), "discovered-spans")
-    found = found.select(F.col("text_key").alias("_text_key"), F.col("found").alias("_discovered"))
-    text = F.col(text_col)
+    rows = docs.select(F.struct("*").alias("doc"))
+    text = F.col("doc").getField(text_col)
     base = F.transform(base_spans(text), lambda s: F.struct(s["start"], s["rank"], s["stop"], s["kind"]))
-    spans = F.array_sort(F.concat(base, F.coalesce("_discovered", F.array())))
+    masked = F.when(text.isNotNull(), redacted(text, F.col("spans")))
     return (
-        docs.join(found, F.xxhash64(text) == F.col("_text_key"), "left")
-        .withColumn("_spans", spans)
-        .withColumn(text_col, F.when(text.isNotNull(), redacted(text, F.col("_spans"))))
-        .drop("_text_key", "_discovered", "_spans")
+        rows.join(found, F.xxhash64(text) == F.col("text_key"), "left")
+        .withColumn("spans", F.array_sort(F.concat(base, F.coalesce("found", F.array()))))
+        .select(*(masked.alias(c) if c == text_col else F.col("doc").getField(c).alias(c) for c in docs.columns))
     )
