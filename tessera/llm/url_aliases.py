@@ -34,6 +34,26 @@ def url_parts(url: Column) -> tuple[Column, Column, Column]:
     return _lower(part(1)), part(2), part(3)
 
 
+def plain_path(path: Column) -> Column:
+    """A path without dot segments; an empty one is ``/``. Urls that differ in this only are one."""
+    parts = F.split(path, "/")
+    none = F.array().cast("array<string>")
+
+    def walk(done: Column, part: Column) -> Column:
+        up = F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(1)))
+        return F.when(part == "..", up).when(part == ".", done).otherwise(F.concat(done, F.array(part)))
+
+    # A dot segment at the end names a folder.
+    end = F.when(path.rlike(r"/\.\.?$"), F.array(F.lit(""))).otherwise(none)
+    resolved = F.array_join(F.concat(F.aggregate(parts, none, walk), end), "/")
+    return F.when(path == "", "/").when(path.contains("/."), resolved).otherwise(path)
+
+
+def node_name(host: Column, path: Column, query: Column) -> Column:
+    """What a url is called among its aliases; empty without a host."""
+    return F.when(host == "", "").otherwise(F.concat(host, plain_path(path), query))
+
+
 def best_rule(host: Column, path: Column, rules: Sequence[Rule]) -> Column:
     """The longest rule that fits, as ``(length, rule, verdict)``, or null."""
     none = F.lit(None).cast("struct<length:int,rule:string,verdict:string>")
@@ -90,7 +110,7 @@ def judge_urls(
     aliases: canonical links and redirects (``http-equiv=refresh``) in the pages make urls
     equivalent, over any number of steps and in both directions. Among aliases with rules,
     an explicit allow outranks a block; without any, the verdict is allow. A url's scheme
-    and fragment do not tell aliases apart. ``alias_of`` names the smallest url of a group,
+    and fragment do not tell aliases apart, nor do dot segments or a missing path. ``alias_of`` names the smallest url of a group,
     or is null.
 
     A null url, or one without ``://``, has an empty host and path, no rule and no alias.
@@ -102,7 +122,7 @@ def judge_urls(
         pages.select(
             F.col(id_col).alias("id"), F.col(url_col).alias("url"), F.col(html_col).alias("html")
         ).select(
-            "id", host.alias("host"), path.alias("path"), F.concat(host, path, query).alias("node"),
+            "id", host.alias("host"), path.alias("path"), node_name(host, path, query).alias("node"),
             best_rule(host, path, rules).alias("best"),
             F.coalesce(link_targets(F.col("url"), F.col("html")), F.array()).alias("targets"),
         ),
@@ -110,9 +130,9 @@ def judge_urls(
     )
     to_host, to_path, to_query = url_parts(F.col("to"))
     links = rows.where("node <> ''").select("node", "best", F.explode("targets").alias("to")).select(
-        F.col("node").alias("a"), F.concat(to_host, to_path, to_query).alias("b"),
+        F.col("node").alias("a"), node_name(to_host, to_path, to_query).alias("b"),
         F.col("best.verdict").alias("from_verdict"),
-        best_rule(to_host, to_path, rules)["verdict"].alias("to_verdict"),
+        best_rule(to_host, plain_path(to_path), rules)["verdict"].alias("to_verdict"),
     )
     groups = connected_components(links.select("a", "b"))
     known = links.select(F.col("a").alias("node"), F.col("from_verdict").alias("verdict")).union(
