@@ -37,15 +37,16 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
     Rows are told apart by a number of their own, as ids may be repeated or null.
     """
-    rows = stored(docs.withColumn("row", F.monotonically_increasing_id()), "numbered")
+    rows = stored(docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row")), "numbered")
+    texts = rows.select("row", "doc.text")
     groups = stored(
-        near_duplicates(rows, "row").select("row", "component_id").join(rows.select("row", "doc_id"), "row"),
+        near_duplicates(texts, "row").select("row", "component_id").join(rows.select("row", "doc.doc_id"), "row"),
         "groups",
     )
     first = F.min_by("row", F.struct(F.col("doc_id").isNull(), "doc_id", "row")).alias("kept")
     kept = groups.groupBy("component_id").agg(first)
     copies = groups.join(kept, "component_id").where("row <> kept").select("row")
-    return rows.join(stored(copies, "copies"), "row", "left_anti").select(docs.columns)
+    return rows.join(stored(copies, "copies"), "row", "left_anti").select("doc.*")
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
