@@ -81,3 +81,23 @@ def rules_with_titles(rules: DataFrame, catalog: DataFrame, min_confidence: floa
         "lift",
     )
     return b
+
+
+def backtest(pairs: DataFrame, recommended: DataFrame) -> DataFrame:
+    """How many recommendations came true: ``(user_id, past, later, recommended, hits)``.
+
+    ``pairs`` has one row per user and item with a boolean ``late``; ``recommended`` holds
+    ``(user_id, item_id)`` that follow from the other pairs. Users with late pairs only are left out.
+    """
+    users = (
+        pairs.groupBy("user_id")
+        .agg(F.count_if(~F.col("late")).alias("past"), F.count_if("late").alias("later"))
+        .where("past > 0")
+    )
+    later = pairs.where("late").select("user_id", "item_id", "late")
+    scored = (
+        recommended.select("user_id", "item_id").join(later, ["user_id", "item_id"], "left")
+        .groupBy("user_id")
+        .agg(F.count("*").cast("int").alias("recommended"), F.count("late").cast("int").alias("hits"))
+    )
+    return users.join(scored, "user_id", "left").fillna(0, ["recommended", "hits"])

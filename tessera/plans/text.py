@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from tessera.functions import text as T
 from tessera.operators import segment as S
+from tessera.operators.new_words import new_words
+from tessera.operators.posts import split_posts
 from tessera.operators.search import term_positions, write_index
 from tessera.plans.outputs import output_dir
 from tessera.session import cut_lineage, read_table
@@ -223,6 +225,21 @@ def notes_search_index(spark: SparkSession, tables_dir: str, out_dir: str | None
     return spark.read.parquet(path).select(index.columns)
 
 
+def discover_new_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words of the specialist notes that the base lexicon lacks: ``(word, freq, cohesion, freedom, listed)``.
+
+    ``listed`` says whether the user dictionary has the word already.
+    """
+    found = new_words(read_table(spark, tables_dir, "field_notes"), read_table(spark, tables_dir, "lexicon"))
+    listed = read_table(spark, tables_dir, "user_words").select("word", F.lit(True).alias("listed")).distinct()
+    return found.join(listed, "word", "left").withColumn("listed", F.coalesce("listed", F.lit(False)))
+
+
+def clean_news_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Header fields and own text of every article: ``(path, sender, subject, organization, quoted_lines, text)``."""
+    return split_posts(read_table(spark, tables_dir, "articles").select("path", "content"))
+
+
 def article_keywords(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     """The ``k`` terms of greatest TF-IDF of every article: ``(path, rank, term, tf, tfidf)``.
 
