@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import re
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -35,43 +36,21 @@ def _qualified(spark: SparkSession, root: str) -> str:
     return fs.makeQualified(hadoop_path).toString()
 
 
-def _whole_text(spark: SparkSession, root: str) -> DataFrame:
-    # ``wholetext`` must be passed as a keyword: given as an option string the
-    # text reader silently falls back to one row per line.
-    return (
-        spark.read.text(root, wholetext=True, recursiveFileLookup=True)
-        .select(F.col("_metadata.file_path").alias("_uri"), F.col("value").alias("text"))
-    )
-
-
-def _empty_files(spark: SparkSession, root: str) -> list[str]:
-    """URIs of zero-byte files under ``root``; Spark's file readers skip them."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(root)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    found = []
-    it = fs.listFiles(hadoop_path, True)
-    while it.hasNext():
-        status = it.next()
-        if status.getLen() == 0:
-            found.append(status.getPath().toUri().toString())
-    return found
-
-
 def read_whole_files(spark: SparkSession, root: str) -> DataFrame:
     """One row per file under ``root``: ``(path, text)`` with the exact content.
 
-    ``path`` is relative to ``root``. Zero-byte files, which Spark's readers
-    skip, are found by listing the folder and added with empty text, so the
-    document count of a corpus includes them.
+    ``path`` is relative to ``root``. Zero-byte files, which Spark's readers skip, are the
+    listed files that no reader returns; they are added with empty text, so the document
+    count of a corpus includes them.
     """
-    root_uri = _qualified(spark, root)
-    read = _whole_text(spark, root)
-    empties = _empty_files(spark, root)
-    if empties:
-        extra = spark.createDataFrame([(u, "") for u in empties], "_uri string, text string")
-        read = read.unionByName(extra)
-    return read.select(_relative(F.col("_uri"), root_uri).alias("path"), "text")
+    path = _relative(F.col("_uri"), _qualified(spark, root)).alias("path")
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root)
+    listed = spark.createDataFrame(pd.DataFrame({"_uri": files.inputFiles()}, dtype=str), "_uri string").select(path)
+    read = files.select(F.col("_metadata.file_path").alias("_uri"), F.col("content").cast("string").alias("text"))
+    read = read.select(path, "text")
+    # Without its content column, the reader does not open the files.
+    empty = listed.join(read.select("path"), "path", "left_anti").withColumn("text", F.lit(""))
+    return read.unionByName(empty)
 
 
 def read_text_lines(spark: SparkSession, root: str) -> DataFrame:

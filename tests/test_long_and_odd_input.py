@@ -1,5 +1,7 @@
 """Long tokens and runs, large lists, unusual file names and ids. All input is made up here."""
 
+import time
+
 from pyspark.sql import functions as F
 
 from tessera.functions.text import chinese_numeral_digits, punctuated_tokens
@@ -86,3 +88,12 @@ def test_file_names_and_line_ends_come_back_as_written(spark, tmp_path):
     assert sorted(r["path"] for r in read_whole_files(spark, str(tmp_path)).collect()) == sorted([*names, "empty file"])
     lines = read_text_lines(spark, str(tmp_path)).orderBy("file", "line_no").collect()
     assert [(r["file"], r["value"]) for r in lines] == [(n, v) for n in sorted(names) for v in ("a\r", "", "b", " c")]
+
+
+def test_thousands_of_small_files_are_read_in_seconds(spark, tmp_path):
+    for n in range(3000):
+        (tmp_path / f"{n}").write_bytes(b"x" * (n % 2))
+    start = time.monotonic()
+    texts = [r["text"] for r in read_whole_files(spark, str(tmp_path)).collect()]
+    assert time.monotonic() - start < 15
+    assert sorted(texts) == [""] * 1500 + ["x"] * 1500
