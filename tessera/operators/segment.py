@@ -18,7 +18,7 @@ the words it may hold.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -38,6 +38,8 @@ from tessera.session import broadcast_if_small, materialize
 MAX_WORD_LENGTH = 7
 LEXICON_TREE_WORDS = 500_000
 MODES = ("smart", "complex", "fine")
+# Characters that a task cuts before it hands the words on.
+CUT_CHARACTERS = 500_000
 _CUTS = "starts array<array<int>>, words array<array<string>>"
 
 
@@ -65,6 +67,17 @@ def _words_in_text(lines: DataFrame, words: DataFrame, text_col: str) -> DataFra
     return lines.join(known, "_row", "left").drop("_row")
 
 
+def _short_parts(texts: pd.Series) -> Iterator[pd.Series]:
+    """``texts`` in order, in parts of about ``CUT_CHARACTERS``: words take far more memory than their text."""
+    ends = texts.map(lambda t: len(t or "")).cumsum()
+    for _, part in texts.groupby(ends // CUT_CHARACTERS):
+        yield part
+
+
+def _cut_texts(texts: Iterable[tuple[WordCutter, str | None]], mode: str) -> pd.DataFrame:
+    return pd.DataFrame([cutter.cut_text(t, mode) for cutter, t in texts], columns=["starts", "words"])
+
+
 def cut_lines(lines: DataFrame, lexicon: DataFrame, mode: str, text_col: str) -> DataFrame:
     """``lines`` with ``_cuts``: per Han run of the text, the ``starts`` of its words and the ``words``."""
     if mode not in MODES:
@@ -73,9 +86,12 @@ def cut_lines(lines: DataFrame, lexicon: DataFrame, mode: str, text_col: str) ->
     listed = words.limit(LEXICON_TREE_WORDS + 1).collect()
     if len(listed) > LEXICON_TREE_WORDS:
 
-        def cut_with(texts: pd.Series, known: pd.Series) -> pd.DataFrame:
-            cutters = (WordCutter((w["word"], w["freq"]) for w in (ws if ws is not None else ())) for ws in known)
-            return pd.DataFrame([c.cut_text(t, mode) for c, t in zip(cutters, texts, strict=True)], columns=["starts", "words"])
+        def cut_with(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
+            for texts, known in batches:
+                for part in _short_parts(texts):
+                    lexicons = (ws if ws is not None else () for ws in known[part.index])
+                    cutters = (WordCutter((w["word"], w["freq"]) for w in ws) for ws in lexicons)
+                    yield _cut_texts(zip(cutters, part, strict=True), mode)
 
         cuts = F.pandas_udf(cut_with, _CUTS)(text_col, "_known")
         return _words_in_text(lines, words, text_col).withColumn("_cuts", cuts).drop("_known")
@@ -84,7 +100,8 @@ def cut_lines(lines: DataFrame, lexicon: DataFrame, mode: str, text_col: str) ->
     def cut(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         cutter = WordCutter(pairs)
         for texts in batches:
-            yield pd.DataFrame([cutter.cut_text(t, mode) for t in texts], columns=["starts", "words"])
+            for part in _short_parts(texts):
+                yield _cut_texts(((cutter, t) for t in part), mode)
 
     return lines.withColumn("_cuts", F.pandas_udf(cut, _CUTS)(text_col))
 

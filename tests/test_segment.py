@@ -2,6 +2,7 @@
 
 import time
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -108,3 +109,11 @@ def test_annotate_words(spark):
     got = {r["word"]: (r["pos_tag"], r["entity"], r["synonyms"]) for r in S.annotate_words(words, lex).collect()}
     assert got == {"研究": ("v", None, None), "大": (None, None, None)}
     assert S.annotate_words(words, lex).where(F.col("pos_tag").isNull()).count() == 1
+
+
+def test_words_leave_a_task_in_parts_of_bounded_text():
+    texts = pd.Series(["一" * 200_000, None, "", "二" * 200_000, "三" * 200_000, "四"] * 3)
+    parts = list(S._short_parts(texts))
+    assert pd.concat(parts).equals(texts)
+    assert len(parts) > 1
+    assert max(sum(len(t or "") for t in p) for p in parts) <= S.CUT_CHARACTERS + 200_000
