@@ -5,7 +5,8 @@ Baskets are DataFrames ``(basket_id, items array<T>)``. Two miners are offered:
 * level-wise counting (Apriori): every level is a distributed count of the
   itemsets made of two frequent itemsets of the level below that lie in one
   basket and differ in their last item only;
-* FP-Growth, the parallel pattern-growth miner of ``pyspark.ml``.
+* FP-Growth: every frequent pattern grows within its own conditional baskets, equal
+  ones merged.
 
 Both use the same support rule: an itemset is frequent when the number of
 baskets holding all of its items reaches ``ceil(N * min_support)`` computed in
@@ -19,7 +20,7 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.session import broadcast_if_small, cut_lineage, spread_by
+from tessera.session import broadcast_if_small, cut_lineage, materialize, spread_by, spread_count
 
 RULE_COLUMNS = [
     "antecedent",
@@ -353,29 +354,65 @@ def filter_itemsets_by_size(itemsets: DataFrame, k: int) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 
-def fpgrowth_model(baskets: DataFrame, min_support: float, min_confidence: float = 0.0, num_partitions: int | None = None):
-    """Fit ``pyspark.ml`` FP-Growth on distinct-item baskets.
+def fpgrowth_mined(
+    baskets: DataFrame, min_support: float, num_partitions: int | None = None
+) -> tuple[DataFrame, int]:
+    """``fpgrowth_itemsets``, stored, plus the basket count ``N`` it used.
 
-    The model's ``minConfidence`` defaults to 0.8 in Spark; it is always set
-    explicitly here.
+    A frequent pattern comes with its conditional baskets: what the baskets that hold it list
+    before its first item. Equal ones are merged into one row with their number ``n``. Items
+    frequent there make the pattern one longer. Patterns of one length grow together, spread
+    over ``num_partitions`` tasks, and no task holds all conditional baskets of a pattern.
     """
-    from pyspark.ml.fpm import FPGrowth
-
     check_support(min_support)
-    miner = FPGrowth(itemsCol="items", minSupport=float(min_support), minConfidence=float(min_confidence))
-    if num_partitions:
-        miner = miner.setNumPartitions(int(num_partitions))
-    return miner.fit(distinct_baskets(baskets).select("items"))
+    clean = distinct_baskets(baskets).select(F.monotonically_increasing_id().alias("_row"), "items")
+    clean = materialize(clean, "baskets")
+    n = clean.count()
+    threshold = min_count(n, min_support)
+    tasks = num_partitions or spread_count(baskets.sparkSession)
+
+    def frequent(items: DataFrame, name: str) -> DataFrame:
+        counted = items.groupBy("pattern", "item").agg(F.sum("n").alias("freq")).where(F.col("freq") >= threshold)
+        return materialize(counted, name)
+
+    def merged(conditional: DataFrame) -> DataFrame:
+        # Only two items or more can make a pattern longer by two.
+        equal = conditional.where(F.size("items") > 1).groupBy("pattern", "items").agg(F.sum("n").alias("n"))
+        return materialize(equal.repartition(tasks), "conditional-baskets")
+
+    nothing = F.slice("items", 1, 0).alias("pattern")
+    found = frequent(clean.select(nothing, F.explode("items").alias("item"), F.lit(1).alias("n")), "itemsets")
+    levels = [found]
+    kept = (
+        clean.select("_row", F.explode("items").alias("item"))
+        .join(broadcast_if_small(found.select("item")), "item", "left_semi")
+        .groupBy("_row")
+        .agg(F.array_sort(F.collect_list("item")).alias("items"))
+    )
+    conditional = merged(kept.select(nothing, "items", F.lit(1).alias("n")))
+    while not conditional.isEmpty():
+        longer = (
+            conditional.select("pattern", "items", "n", F.posexplode("items").alias("_at", "_item"))
+            .where(F.col("_at") > 0)
+            .select(F.array_prepend("pattern", F.col("_item")).alias("pattern"), F.slice("items", F.lit(1), F.col("_at")).alias("items"), "n")
+        )
+        found = frequent(longer.select("pattern", F.explode("items").alias("item"), "n"), "itemsets")
+        levels.append(found)
+        going_on = found.groupBy("pattern").agg(F.collect_list("item").alias("_frequent"))
+        conditional = merged(
+            longer.join(broadcast_if_small(going_on), "pattern")
+            .select("pattern", F.array_intersect("items", "_frequent").alias("items"), "n")
+        )
+    itemsets = [
+        level.select(F.array_prepend("pattern", F.col("item")).alias("items"), "freq", F.lit(size).alias("size"))
+        for size, level in enumerate(levels, 1)
+    ]
+    return _union_levels(itemsets), n
 
 
 def fpgrowth_itemsets(baskets: DataFrame, min_support: float, num_partitions: int | None = None) -> DataFrame:
     """Frequent itemsets of every size by FP-Growth: ``(items, freq, size)``, items sorted."""
-    model = fpgrowth_model(baskets, min_support, 0.0, num_partitions)
-    return model.freqItemsets.select(
-        F.array_sort("items").alias("items"),
-        F.col("freq").cast("long").alias("freq"),
-        F.size("items").cast("int").alias("size"),
-    )
+    return fpgrowth_mined(baskets, min_support, num_partitions)[0]
 
 
 def fpgrowth_rules(
@@ -383,22 +420,15 @@ def fpgrowth_rules(
     min_support: float,
     min_confidence: float = 0.0,
     num_partitions: int | None = None,
-    model=None,
+    mined: tuple[DataFrame, int] | None = None,
 ) -> DataFrame:
-    """One-consequent rules of every size from FP-Growth itemsets, confidence inclusive."""
-    if model is None:
-        model = fpgrowth_model(baskets, min_support, min_confidence, num_partitions)
-    else:
-        model = model.copy({model.minConfidence: float(min_confidence)})
-    rules = model.associationRules
-    return rules.where(F.col("confidence") >= F.lit(float(min_confidence))).select(
-        F.array_sort("antecedent").alias("antecedent"),
-        F.array_sort("consequent").alias("consequent"),
-        F.col("support").cast("double").alias("support"),
-        F.col("confidence").cast("double").alias("confidence"),
-        F.col("lift").cast("double").alias("lift"),
-        (F.col("confidence") / F.col("support")).alias("confidence_over_support"),
-    )
+    """One-consequent rules of every size from FP-Growth itemsets, confidence inclusive.
+
+    ``mined`` is the result of ``fpgrowth_mined`` for these baskets, if there is one already.
+    """
+    itemsets, n = mined or fpgrowth_mined(baskets, min_support, num_partitions)
+    rules = score_rules(itemsets.where(F.col("size") > 1), itemsets, itemsets.where(F.col("size") == 1), n)
+    return filter_rules_by_confidence(rules, min_confidence)
 
 
 # ---------------------------------------------------------------------------

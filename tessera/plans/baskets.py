@@ -192,16 +192,13 @@ def basket_file_fpgrowth(
     own, and the rules; returns the rules with confidence >= ``min_confidence``.
     """
     baskets = line_baskets(spark, tables_dir)
-    model = mining.fpgrowth_model(baskets, min_support, min_confidence)
+    mined = mining.fpgrowth_mined(baskets, min_support)
     out = output_dir(spark, out_dir, "basket-fpgrowth")
-    itemsets = model.freqItemsets.select(
-        F.array_sort("items").alias("items"), F.col("freq").cast("long").alias("freq")
-    )
-    write_parquet(itemsets, f"{out}/itemsets")
+    write_parquet(mined[0].select("items", "freq"), f"{out}/itemsets")
     itemsets = spark.read.parquet(f"{out}/itemsets")
     write_lines(mining.format_itemsets(itemsets), "line", f"{out}/itemsets_text")
     write_parquet(itemsets.where(F.size("items") == 1), f"{out}/single_itemsets")
-    rules = mining.fpgrowth_rules(baskets, min_support, min_confidence, model=model)
+    rules = mining.fpgrowth_rules(baskets, min_support, min_confidence, mined=mined)
     write_parquet(rules, f"{out}/rules")
     return spark.read.parquet(f"{out}/rules")
 
@@ -248,15 +245,10 @@ def rating_baskets_fpgrowth(
 ) -> DataFrame:
     """Rating log to per-user baskets to FP-Growth itemsets; rules at confidence 0 are written."""
     baskets = rating_item_sets(spark, tables_dir)
-    model = mining.fpgrowth_model(baskets, min_support, 0.0)
+    mined = mining.fpgrowth_mined(baskets, min_support)
     out = output_dir(spark, out_dir, "rating-fpgrowth")
-    itemsets = model.freqItemsets.select(
-        F.array_sort("items").alias("items"),
-        F.col("freq").cast("long").alias("freq"),
-        F.size("items").cast("int").alias("size"),
-    )
-    write_parquet(itemsets, f"{out}/itemsets")
-    write_parquet(mining.fpgrowth_rules(baskets, min_support, 0.0, model=model), f"{out}/rules")
+    write_parquet(mined[0], f"{out}/itemsets")
+    write_parquet(mining.fpgrowth_rules(baskets, min_support, 0.0, mined=mined), f"{out}/rules")
     return spark.read.parquet(f"{out}/itemsets")
 
 

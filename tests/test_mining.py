@@ -164,6 +164,28 @@ def test_odd_tables_miners_agree(spark, odd):
     assert ap.where(F.size("items") >= 2).count() > 0
 
 
+def counted_baskets(spark, lines):
+    """The baskets of ``lines``, and a count of how many were read so far."""
+    reads = spark.sparkContext.accumulator(0)
+
+    @F.udf("array<string>")
+    def items(line):
+        reads.add(1)
+        return line.split(" ")
+
+    df = spark.createDataFrame(list(enumerate(lines)), "basket_id long, line string")
+    return df.select("basket_id", items("line").alias("items")), reads
+
+
+def test_fpgrowth_itemsets_are_mined_once(spark):
+    """Reading the itemsets again neither parses the baskets nor mines them again."""
+    baskets, reads = counted_baskets(spark, SIX)
+    itemsets = mining.fpgrowth_itemsets(baskets, 0.2)
+    found = {tuple(r["items"]): r["freq"] for r in itemsets.collect()}
+    assert found == {tuple(r["items"]): r["freq"] for r in itemsets.collect()} == brute_itemsets(SIX, 0.2)
+    assert reads.value == len(SIX)
+
+
 def test_wide_baskets_are_shared_between_tasks(spark, monkeypatch):
     """Parts of a basket give the itemsets of the whole; repeated and null ids stay apart."""
     monkeypatch.setattr(mining, "BASKET_PART_ITEMS", 3)
