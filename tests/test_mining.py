@@ -186,6 +186,13 @@ def test_fpgrowth_itemsets_are_mined_once(spark):
     assert reads.value == len(SIX)
 
 
+def test_fpgrowth_rules_are_mined_once(spark):
+    baskets, reads = counted_baskets(spark, SIX)
+    rules = mining.fpgrowth_rules(baskets, 0.2, 0.0)
+    assert (rules.count(), rules.count()) == (36 + 51 + 36 + 10,) * 2
+    assert reads.value == len(SIX)
+
+
 def test_wide_baskets_are_shared_between_tasks(spark, monkeypatch):
     """Parts of a basket give the itemsets of the whole; repeated and null ids stay apart."""
     monkeypatch.setattr(mining, "BASKET_PART_ITEMS", 3)
