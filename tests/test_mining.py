@@ -193,6 +193,13 @@ def test_fpgrowth_rules_are_mined_once(spark):
     assert reads.value == len(SIX)
 
 
+def test_itemset_texts_are_mined_once(spark):
+    baskets, reads = counted_baskets(spark, SIX)
+    texts = mining.format_itemsets(mining.fpgrowth_itemsets(baskets, 0.2))
+    assert texts.count() == texts.count() == 8 + 18 + 17 + 9 + 2
+    assert reads.value == len(SIX)
+
+
 def test_wide_baskets_are_shared_between_tasks(spark, monkeypatch):
     """Parts of a basket give the itemsets of the whole; repeated and null ids stay apart."""
     monkeypatch.setattr(mining, "BASKET_PART_ITEMS", 3)
