@@ -200,6 +200,13 @@ def test_itemset_texts_are_mined_once(spark):
     assert reads.value == len(SIX)
 
 
+def test_itemsets_of_one_size_are_mined_once(spark):
+    baskets, reads = counted_baskets(spark, SIX)
+    pairs = mining.filter_itemsets_by_size(mining.fpgrowth_itemsets(baskets, 0.2), 2)
+    assert pairs.count() == pairs.count() == 18
+    assert reads.value == len(SIX)
+
+
 def test_wide_baskets_are_shared_between_tasks(spark, monkeypatch):
     """Parts of a basket give the itemsets of the whole; repeated and null ids stay apart."""
     monkeypatch.setattr(mining, "BASKET_PART_ITEMS", 3)
