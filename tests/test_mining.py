@@ -207,6 +207,15 @@ def test_itemsets_of_one_size_are_mined_once(spark):
     assert reads.value == len(SIX)
 
 
+def test_basket_file_is_mined_once(spark, tmp_path, monkeypatch):
+    """The written itemsets and the rules come from one run of the miner."""
+    baskets, reads = counted_baskets(spark, SIX)
+    monkeypatch.setattr(jobs, "line_baskets", lambda *_: baskets)
+    assert jobs.basket_file_fpgrowth(spark, "", out_dir=str(tmp_path / "out")).count() == 36 + 51 + 36 + 10
+    assert spark.read.parquet(str(tmp_path / "out" / "itemsets")).count() == 8 + 18 + 17 + 9 + 2
+    assert reads.value == len(SIX)
+
+
 def test_wide_baskets_are_shared_between_tasks(spark, monkeypatch):
     """Parts of a basket give the itemsets of the whole; repeated and null ids stay apart."""
     monkeypatch.setattr(mining, "BASKET_PART_ITEMS", 3)
