@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from heapq import heappop, heappush, nsmallest
 from itertools import count
 from math import inf
@@ -19,6 +19,10 @@ SPACE = "\u2581"
 UNIT = 2.0**-20
 # A segmentation: what it costs more than the best one, and its ids as 32-bit numbers.
 Choice = tuple[float, bytes]
+# Longer words are neither remembered nor laid out together with others.
+MOST_LETTERS = 64
+# Characters of the words whose lattices are made at once.
+LETTERS_AT_ONCE = 50_000
 
 
 def _octets(piece_id: int) -> bytes:
@@ -33,6 +37,25 @@ def _best_ahead(arcs: list[list[tuple[int, float, bytes]]]) -> list[float]:
     return ahead
 
 
+class PieceTree:
+    """The pieces as a tree of their beginnings, searched from many places at a time."""
+
+    def __init__(self, begun: dict[str, tuple[float, bytes] | None], worst: float):
+        nodes = {"": 0} | {part: k for k, part in enumerate(begun, 1)}
+        steps = sorted((nodes[part[:-1]] << 21 | ord(part[-1]), nodes[part]) for part in begun)
+        self.steps, self.reached = np.array(steps, np.int64).reshape(-1, 2).T.copy()
+        # One more node stands for a character without a piece, and the last place for no node, -1.
+        self.no_piece = len(nodes)
+        self.scores = np.array([-inf, *(own[0] if own else -inf for own in begun.values()), worst, -inf])
+        self.ids = np.array([0, *(int.from_bytes(own[1], "little") if own else 0 for own in begun.values()), 0], "<u4")
+
+    def follow(self, nodes: np.ndarray, letters: np.ndarray) -> np.ndarray:
+        """The node behind each node and letter, or -1."""
+        wanted = nodes << 21 | letters
+        at = np.minimum(np.searchsorted(self.steps, wanted), len(self.steps) - 1)
+        return np.where(self.steps[at] == wanted, self.reached[at], -1)
+
+
 class PieceLattice:
     """N-best encoding and decoding with the pieces and scores of a model file.
 
@@ -49,33 +72,44 @@ class PieceLattice:
         }
         self.bytes = {int(model.id_to_piece(i)[3:5], 16): i for i in ids if model.is_byte(i)}
         self.unknown_id = model.unk_id()
-        self.octets = {i: model.id_to_piece(i).replace(SPACE, " ").encode() for i in usual}
-        self.octets |= {i: bytes([b]) for b, i in self.bytes.items()}
+        octets = {i: model.id_to_piece(i).replace(SPACE, " ").encode() for i in usual}
+        octets |= {i: bytes([b]) for b, i in self.bytes.items()}
+        self.octets = np.frombuffer(b"".join(octets.get(i, b"") for i in ids), np.uint8)
+        self.n_octets = np.array([len(octets.get(i, b"")) for i in ids])
+        self.first_octet = np.cumsum(self.n_octets) - self.n_octets
         letters = [score for piece, (score, _) in self.pieces.items() if len(piece) == 1]
         self.worst = min(letters, default=0.0) - unknown
         self.longest = max(map(len, self.pieces))
+        # Every beginning of a piece: where none goes on, no longer piece is there.
+        self.begun = {piece[:end]: None for piece in self.pieces for end in range(1, len(piece))} | self.pieces
+        self.tree = PieceTree(self.begun, self.worst)
         # Where no piece has a space after another character, words are segmented apart.
         inside = any(SPACE in piece.lstrip(SPACE) for piece in self.pieces)
         self.words = re.compile("(?s).+" if inside else f"{SPACE}*[^{SPACE}]+|{SPACE}+")
         self.known: dict[str, tuple[float, float, bytes]] = {}
+        self.known_choices: dict[tuple[str, int], list[Choice]] = {}
         self.most_words = most_words
 
     def arcs(self, text: str) -> list[list[tuple[int, float, bytes]]]:
         """For every end, the pieces that end there: start, score and ids."""
-        found, pieces, longest = [], self.pieces, self.longest
-        for end in range(1, len(text) + 1):
-            here = []
-            for start in range(end - longest if end > longest else 0, end):
-                piece = pieces.get(text[start:end])
+        found: list[list[tuple[int, float, bytes]]] = [[] for _ in text]
+        begun = self.begun
+        for start, letter in enumerate(text):
+            if letter not in self.pieces:
+                found[start].append((start, self.worst, self.ids_of_letter(letter)))
+            for end in range(start + 1, len(text) + 1):
+                part = text[start:end]
+                if part not in begun:
+                    break
+                piece = begun[part]
                 if piece:
-                    here.append((start, *piece))
-            if text[end - 1] not in pieces:
-                octets = text[end - 1].encode("utf-8", "replace")
-                ids = b"".join(_octets(self.bytes.get(b, self.unknown_id)) for b in octets)
-                here.append((end - 1, self.worst, ids))
-            found.append(here)
+                    found[end - 1].append((start, *piece))
         return found
 
+    def ids_of_letter(self, letter: str) -> bytes:
+        """The byte pieces of a character that has no piece."""
+        return b"".join(_octets(self.bytes.get(b, self.unknown_id)) for b in letter.encode("utf-8", "replace"))
+
     def best_of_word(self, text: str) -> tuple[float, float, bytes]:
         """The best score, how much the second-best segmentation costs more, and the best ids.
 
@@ -100,6 +134,77 @@ class PieceLattice:
                     second = total
         return best, best - second, b"".join(reversed(ids))
 
+    def best_of_words(self, words: list[str]) -> Iterator[tuple[float, float, bytes]]:
+        """``best_of_word`` of each word, all lattices made together.
+
+        Arrays are laid out by place in the word first, so that every step takes one place of
+        all words.
+        """
+        n, size, longest, tree = len(words), max(map(len, words)), self.longest, self.tree
+        lengths = np.fromiter(map(len, words), np.int64, n)
+        letters = np.array(words, f"U{size}").view(np.uint32).reshape(n, size).T.astype(np.int64)
+        # The node of the piece that ends at a place, by its start: the earliest comes first.
+        found = np.full((size + 1, longest, n), -1, np.int32)
+        start, word = np.nonzero(np.arange(size)[:, None] < lengths)
+        node = np.zeros(len(start), np.int64)
+        for length in range(1, longest + 1):
+            inside = start + length <= lengths[word]
+            start, word, node = start[inside], word[inside], node[inside]
+            node = tree.follow(node, letters[start + length - 1, word])
+            start, word, node = start[node >= 0], word[node >= 0], node[node >= 0]
+            found[start + length, longest - length, word] = node
+            if length == 1:
+                place, own = np.nonzero((np.arange(size)[:, None] < lengths) & (tree.scores[found[1:, -1]] == -inf))
+                found[place + 1, -1, own] = tree.no_piece
+        scores = tree.scores[found]
+
+        ahead, behind = np.full((size + 1, n), -inf), np.full((size + 1, n), -inf)
+        ahead[0], behind[lengths, np.arange(n)] = 0.0, 0.0
+        for end in range(1, size + 1):
+            reach = min(end, longest)
+            ahead[end] = (ahead[end - reach : end] + scores[end, longest - reach :]).max(axis=0)
+        best, second, at = ahead[lengths, np.arange(n)], np.full(n, -inf), lengths.copy()
+        taken = np.full((n, size), -1, np.int64)
+        for end in range(size, 0, -1):
+            reach = min(end, longest)
+            reached = behind[end] + scores[end, longest - reach :]
+            np.maximum(behind[end - reach : end], reached, out=behind[end - reach : end])
+            total = reached + ahead[end - reach : end]
+            here = np.flatnonzero(at == end)
+            piece = (ahead[end - reach : end, here] + scores[end, longest - reach :, here].T).argmax(axis=0)
+            total[piece, here] = -inf
+            taken[here, end - 1] = found[end, longest - reach + piece, here]
+            at[here] = end - reach + piece
+            np.maximum(second, total.max(axis=0), out=second)
+        ids = tree.ids[taken[taken >= 0]].tobytes()
+        ends = (4 * np.cumsum((taken >= 0).sum(axis=1))).tolist()
+        own_ids = [ids[first:last] for first, last in zip([0, *ends], ends)]
+        for k in np.flatnonzero((taken == tree.no_piece).any(axis=1)):
+            places = np.flatnonzero(taken[k] >= 0)
+            own_ids[k] = b"".join(
+                self.ids_of_letter(words[k][at]) if piece == tree.no_piece else tree.ids[piece].tobytes()
+                for at, piece in zip(places.tolist(), taken[k, places].tolist())
+            )
+        yield from zip(best.tolist(), (best - second).tolist(), own_ids)
+
+    def remember_words(self, texts: Iterable[str]) -> None:
+        """Prepare ``encode`` for texts: their new words are segmented together."""
+        words = {w for text in texts if text for w in self.split(text) if len(w) <= MOST_LETTERS}
+        new = words - self.known.keys()
+        if len(self.known) + len(new) > self.most_words:
+            self.known.clear()
+            new = words
+        # Words of about the same length lie together, so that few places stay empty.
+        ordered = sorted(new, key=len)
+        while ordered:
+            part = ordered[-max(1, LETTERS_AT_ONCE // len(ordered[-1])) :]
+            del ordered[-len(part) :]
+            self.known.update(zip(part, self.best_of_words(part), strict=True))
+
+    def split(self, text: str) -> list[str]:
+        """The parts of a text that are segmented apart."""
+        return self.words.findall(SPACE + text.replace(" ", SPACE))
+
     def choices_of_word(self, text: str, n: int) -> list[Choice]:
         """Up to ``n`` segmentations, best first, by A* from the end of the text.
 
@@ -126,25 +231,31 @@ class PieceLattice:
         return found
 
     def encode(self, text: str, n: int) -> list[tuple[float, bytes]]:
-        """Up to ``n`` segmentations of a text with their scores, best first."""
+        """Up to ``n`` segmentations of a text with their scores, best first.
+
+        Much faster after ``remember_words`` of the text.
+        """
         if not text:
             return [(0.0, b"")]
-        words = self.words.findall(SPACE + text.replace(" ", SPACE))
-        made = []
-        for word in words:
-            own = self.known.get(word)
+        words = self.split(text)
+        made = list(map(self.known.get, words))
+        for k, own in enumerate(made):
             if own is None:
-                own = self.best_of_word(word)
-                if len(self.known) >= self.most_words:
-                    self.known.clear()
-                if len(word) <= 64:
-                    self.known[word] = own
-            made.append(own)
-        best = sum(score for score, _, _ in made)
-        ids = [own for _, _, own in made]
+                made[k] = self.best_of_word(words[k])
+        scores, gaps, ids = map(list, zip(*made))
+        best = sum(scores)
         # Only the n - 1 words with the cheapest second choice can differ in the n best.
-        open_words = nsmallest(n - 1, ((gap, k) for k, (_, gap, _) in enumerate(made) if gap < inf))
-        choices = {k: self.choices_of_word(words[k], n) for _, k in open_words}
+        open_words = [(gap, k) for gap, k in nsmallest(n - 1, zip(gaps, count())) if gap < inf]
+        choices = {}
+        for _, k in open_words:
+            own = self.known_choices.get((words[k], n))
+            if own is None:
+                own = self.choices_of_word(words[k], n)
+                if len(self.known_choices) >= self.most_words // 10:
+                    self.known_choices.clear()
+                if len(words[k]) <= MOST_LETTERS:
+                    self.known_choices[words[k], n] = own
+            choices[k] = own
         ranked: list[tuple[float, tuple[tuple[int, int], ...]]] = [(0.0, ())]
         for k, own in choices.items():
             ids[k] = own[0][1]
@@ -166,8 +277,11 @@ class PieceLattice:
 
     def decode(self, ids: bytes) -> str:
         """The text of ids, without the space that encoding puts in front."""
-        octets = map(self.octets.get, np.frombuffer(ids, "<u4").tolist())
-        return b"".join(o or b"" for o in octets).decode("utf-8", "replace").removeprefix(" ")
+        pieces = np.frombuffer(ids, "<u4")
+        lengths = self.n_octets[pieces]
+        shift = self.first_octet[pieces] - (np.cumsum(lengths) - lengths)
+        octets = self.octets[np.repeat(shift, lengths) + np.arange(lengths.sum())]
+        return octets.tobytes().decode("utf-8", "replace").removeprefix(" ")
 
 
 def best_segmentations(
@@ -187,8 +301,9 @@ def best_segmentations(
         for frame in frames:
             # Long texts have many ids, so a few documents go out at a time.
             for first in range(0, len(frame), 200):
-                rows = []
-                for row in frame.iloc[first : first + 200].itertuples(index=False):
+                rows, part = [], frame.iloc[first : first + 200]
+                lattice.remember_words(part["text"])
+                for row in part.itertuples(index=False):
                     for rank, (score, ids) in enumerate(lattice.encode(row.text or "", n), 1):
                         same = lattice.decode(ids) == (row.text or "")
                         rows.append((row.id, rank, score, np.frombuffer(ids, "<i4"), same))

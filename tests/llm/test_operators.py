@@ -220,6 +220,17 @@ def test_best_segmentations_equal_enumeration(spark):
     assert all(r["decoded"] for r in rows) and {r["doc_id"] for r in rows} == set(range(len(ODD_TEXTS)))
 
 
+def test_words_segmented_together_equal_single_ones():
+    lattice = PieceLattice(PIECES)
+    # Made-up words: with characters that have no piece, a zero character, and of all lengths.
+    words = [SPACE, "x", "x\0", "\0", "日本語", "é\U0001f600a", "aaaaaa", *(SPACE + "thenandere"[:k] * 6 for k in range(1, 11))]
+    assert list(lattice.best_of_words(words)) == [lattice.best_of_word(w) for w in words]
+    text = "the then \U0001f600 and and x" + "y" * 100
+    alone = lattice.encode(text, 5)
+    lattice.remember_words([text, "", None])
+    assert {"\u2581the", "\u2581\U0001f600"} <= lattice.known.keys() and lattice.encode(text, 5) == alone
+
+
 def test_token_ids_equal_the_library(spark):
     library, encode = tokenizers.Tokenizer.from_file(BYTE_BPE), token_encoder(BYTE_BPE)
     for text in ["", "  a  b", "a \n b\n\nc", "x <|endoftext|> y", "it's  don't\t\tq", "b\x1c c\x85 d", "a\x00 \x7f", *ODD_TEXTS[3:]]:
