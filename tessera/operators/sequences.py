rating_sequence_patterns: store users' items, not their pairs

Symptom: For 4.8 million ratings the query read 81.1 million rows, as every level was written out pair by pair and then read twice.
Evidence: One level stored 19.4 million pairs of items and the next 13.7 million; both came from about 80,000 rows of users and their items.
Fix: Each level stores one row per user and pattern with the items that follow, counts the pairs in passing, and makes the next level from the same rows without a shuffle.
Effect: at 1 GB of input CPU 1462 -> 2117 s, shuffle 2.25 -> 1.16 GB, spill 0.00 -> 0.00 GB, read 3.43 -> 2.24 GB, longest task 33 -> 64 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 8402 -> 5794 s, shuffle 13.98 -> 7.30 GB, spill 2.97 -> 0.00 GB, read 21.96 -> 13.47 GB, longest task 66 -> 72 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 1687 -> 796 s, shuffle 1.54 -> 0.85 GB, spill 0.00 -> 0.00 GB, read 1.83 -> 1.59 GB, longest task 42 -> 31 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -3,7 +3,9 @@
 Patterns grow by one item per level. For every user and frequent pattern, a group holds the
 items that follow the pattern, with their times, as far as pattern and item together are
 frequent. Two items of a group, the second strictly later, make a pattern one longer; a
-partial count before the shuffle finds the frequent ones. No user is compared with another.
+partial count before the shuffle finds the frequent ones. The groups are stored, not the pairs
+of their items, and each makes the next level's groups where it lies. No user is compared with
+another.
 """
 
 from __future__ import annotations
@@ -47,26 +49,28 @@ def frequent_sequences(
     )
     own = F.filter("later", lambda e: F.pmod(F.hash(e["item"]), F.col("_parts")) == F.col("part"))
     groups = spread_by(users, "user", "part").select(
-        "user", "part", F.slice(F.transform("later", lambda e: e["item"]), 1, 0).alias("prefix"),
-        own.alias("next"), "later",
+        F.slice(F.transform("later", lambda e: e["item"]), 1, 0).alias("prefix"), own.alias("next"), "later"
     )
     while not found.isEmpty():
-        longer = materialize(
-            groups.select("user", "part", "prefix", "later", F.explode("next").alias("_next"))
-            .select(
-                "user", "part", F.array_append("prefix", F.col("_next.item")).alias("prefix"),
-                F.explode(F.filter("later", lambda e: e["ts"] > F.col("_next.ts"))).alias("last"),
-            )
-            .select("user", "part", "prefix", "last", F.array_append("prefix", F.col("last.item")).alias("items")),
-            "followed-sequences",
+        groups = materialize(groups, "followed-sequences")
+        longer = groups.select("prefix", "later", F.explode("next").alias("_next")).select(
+            F.array_append("prefix", F.col("_next.item")).alias("prefix"), "_next", "later"
+        )
+        found = (
+            longer.select("prefix", F.explode(F.filter("later", lambda e: e["ts"] > F.col("_next.ts"))).alias("_last"))
+            .groupBy("prefix", F.col("_last.item").alias("item"))
+            .agg(F.count("*").alias("freq"))
+            .where(F.col("freq") >= threshold)
         )
-        found = longer.groupBy("items").agg(F.count("*").alias("freq")).where(F.col("freq") >= threshold)
         found = materialize(found, "sequences")
-        levels = levels.unionByName(found)
+        levels = levels.unionByName(found.select(F.array_append("prefix", F.col("item")).alias("items"), "freq"))
+        going_on = found.groupBy("prefix").agg(F.collect_list("item").alias("_frequent"))
+        follows = lambda e: (e["ts"] > F.col("_next.ts")) & F.array_contains("_frequent", e["item"])
+        # Only two items or more can make a pattern longer by two.
         groups = (
-            longer.join(broadcast_if_small(found.select("items")), "items", "left_semi")
-            .groupBy("user", "part", "prefix")
-            .agg(F.array_sort(F.collect_list("last")).alias("later"))
+            longer.join(broadcast_if_small(going_on), "prefix")
+            .select("prefix", F.filter("later", follows).alias("later"))
+            .where(F.size("later") > 1)
             .withColumn("next", F.col("later"))
         )
     return levels.select("items", "freq", F.size("items").alias("size"))

@@ -7,6 +7,7 @@ import random
 
 from pyspark.sql import functions as F
 
+from tessera.operators import sequences
 from tessera.operators.factors import hold_out_last, number_keys, predict_from_factors, squared_errors
 from tessera.operators.sequences import frequent_sequences
 from tessera.plans.ratings import predict_ratings, rating_sequence_patterns
@@ -48,6 +49,34 @@ def test_a_user_with_many_items_is_shared_between_tasks(spark):
     assert {(r["size"], r["freq"]) for r in found.collect()} == {(1, 2)} and found.count() == 90
 
 
+def test_pairs_of_items_are_counted_without_storing_them(spark, monkeypatch):
+    stored = []
+
+    def materialize(df, name, store=sequences.materialize):
+        table = store(df, name)
+        stored.append(table.count())
+        return table
+
+    monkeypatch.setattr(sequences, "materialize", materialize)
+    rows = [(1, i, at(i)) for i in range(60)] + [(2, i, at(-i)) for i in range(60)]
+    found = frequent_sequences(spark.createDataFrame(rows, "user_id long, item_id long, ts timestamp"), 1.0)
+    assert found.count() == 60
+    assert max(stored) == len(rows)
+
+
+def test_repeated_and_broken_ratings_change_no_pattern(spark, tmp_path):
+    log = [(str(u), str(i), "4", str(1000 + i * (1 if u % 3 else -1))) for u in range(12) for i in range(1, 5)]
+    broken = [(None, "1", "4", "1000"), ("1", None, "4", "1000"), ("2", "1", None, "9"), ("3", "2", "4", None), ("", "1", "4", "5")]
+
+    def patterns(rows, name):
+        spark.createDataFrame(rows, "user_id string, item_id string, rating string, timestamp string").write.parquet(str(tmp_path / name / "ratings.parquet"))
+        return sorted(map(tuple, rating_sequence_patterns(spark, str(tmp_path / name), 0.5).collect()))
+
+    found = patterns(log, "once")
+    assert ([1, 2, 3, 4], 8, 4) in found and len(found) == 15
+    assert patterns(log + log[::2] + broken, "twice") == found
+
+
 def test_patterns_of_a_rating_log(spark, odd):
     found = {tuple(r["items"]): r["freq"] for r in rating_sequence_patterns(spark, odd, 0.08).collect()}
     assert any(len(items) > 1 for items in found)
