user_recommendations: score and rank every user in one place

Symptom: For 4.8 million ratings the query shuffled 450 MB, and a task held up to 134 MB of rows to aggregate and sort, which spill once tables outgrow memory.
Evidence: 13.3 million scored pairs of user and item moved, were sorted to drop the items that the user had rated, and were sorted twice more to be ranked.
Fix: Only ratings of items in the rules move, once, by user. Each such item also leads to itself, which marks it as rated, so no second join is needed, and scores are made and ranked where they are.
Effect: at 1 GB of input CPU 1319 -> 834 s, shuffle 4.22 -> 1.36 GB, spill 2.50 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 46 -> 16 s, peak JVM execution memory of a task 885 -> 336 MB; at 6 GB of input CPU 7842 -> 4073 s, shuffle 35.44 -> 9.21 GB, spill 21.44 -> 0.00 GB, read 1.17 -> 1.17 GB, longest task 56 -> 21 s, peak JVM execution memory of a task 1804 -> 570 MB; with hot keys, at 1 GB of input CPU 907 -> 649 s, shuffle 2.61 -> 1.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 17 -> 17 s, peak JVM execution memory of a task 738 -> 302 MB.

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.session import broadcast_if_small
+from tessera.session import broadcast_if_small, materialize, spread_by
 
 
 def pair_rules(rules: DataFrame) -> DataFrame:
@@ -42,19 +42,24 @@ def user_recommendations(
     ``user_items`` holds distinct ``(user_id, item_id)`` pairs. A rule
     ``[x] => [y]`` applies when the user rated ``x`` and not ``y``; the score
     of ``y`` is the highest applying confidence. Output
-    ``(user_id, rank, item_id, score)``, ties by item ascending.
+    ``(user_id, rank, item_id, score)``, ties by item ascending. Only items of the rules
+    move, once, to the task that scores and ranks their user.
     """
-    applicable = broadcast_if_small(
-        pair_rules(rules).where(F.col("confidence") >= float(min_confidence)).select("x", "y", "confidence")
+    applicable = pair_rules(rules).where(F.col("confidence") >= float(min_confidence)).select("x", "y", "confidence")
+    # Every item that can be recommended leads to itself too, which tells who rated it.
+    itself = applicable.select(F.col("y").alias("x"), "y", F.lit(None).cast("double").alias("confidence")).distinct()
+    leads = materialize(applicable.unionByName(itself), "applicable-rules")
+    known = user_items.select("user_id", F.col("item_id").alias("x")).join(
+        broadcast_if_small(leads.select("x").distinct()), "x", "left_semi"
     )
-    reached = (
-        user_items.select("user_id", F.col("item_id").alias("x"))
-        .join(applicable, "x")
+    # A missing user matches no rated item.
+    rated = F.col("confidence").isNull() & F.col("user_id").isNotNull()
+    unrated = (
+        spread_by(known, "user_id")
+        .join(broadcast_if_small(leads), "x")
         .groupBy("user_id", "y")
-        .agg(F.max("confidence").alias("score"))
-    )
-    unrated = reached.join(
-        user_items.select("user_id", F.col("item_id").alias("y")), ["user_id", "y"], "left_anti"
+        .agg(F.max("confidence").alias("score"), F.bool_or(rated).alias("rated"))
+        .where("score is not null and not rated")
     )
     w = Window.partitionBy("user_id").orderBy(F.desc("score"), F.asc("y"))
     return (
